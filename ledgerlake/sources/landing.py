@@ -7,8 +7,9 @@ is the one whose lines count, so a corrected re-delivery replaces the earlier
 one and partial uploads (``.tmp``) or mis-cased names are ignored.
 
 ``file_delivery`` grows only with institutions and months (thousands of rows),
-so every frame keyed by file stays small; joins of the large line tables to it
-are left to Spark's size-checked broadcast choice.
+so every frame keyed by file stays small.  The large line tables are joined
+to such frames by broadcast, behind a run-time count of the current files
+(``BROADCAST_FILE_LIMIT``); above the limit the joins shuffle instead.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.periods import month_text_to_period
 
 LINE_TABLES = ("statement_line", "chart_line", "classification_line", "catalog_line")
+# Frames with one row per file are broadcast to the line scans only while the
+# number of current files is at most this (checked at run time); above it
+# the joins fall back to shuffles.
+BROADCAST_FILE_LIMIT = 2_000_000
 STATEMENT_FAMILIES = ("b1", "r1", "c1", "c2")
 
 # Path templates of the landing folder (exact case).  yyyymm is a month,
@@ -104,7 +109,19 @@ def current_files(deliveries: DataFrame) -> DataFrame:
 
 def strip_carriage_return(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow scan over the session's cores.
+
+    A line table stored as a few large row groups would be parsed by a few
+    tasks only.  When the scan has fewer partitions than the default
+    parallelism, rows are redistributed round-robin; a table of many files
+    (the normal case at scale) is left as it is, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 @dataclass
@@ -121,8 +138,9 @@ class Landing:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Landing":
         folder = folder.rstrip("/")
-        names = ("file_delivery",) + LINE_TABLES
-        frames = {n: spark.read.parquet(f"{folder}/{n}.parquet") for n in names}
+        frames = {"file_delivery": spark.read.parquet(f"{folder}/file_delivery.parquet")}
+        for name in LINE_TABLES:
+            frames[name] = spread(spark.read.parquet(f"{folder}/{name}.parquet"))
         return cls(**frames)
 
     @property
@@ -159,9 +177,18 @@ class Landing:
         lines = self.table(tables.pop()).select(
             "delivery_id", "line_no", strip_carriage_return(F.col("line")).alias("line"))
         return lines.join(
-            files.select("delivery_id", "file_path", "kind", "period", "institution_id", "version"),
+            self.per_file(files.select("delivery_id", "file_path", "kind", "period", "institution_id", "version")),
             "delivery_id")
 
+    @cached_property
+    def file_count(self) -> int:
+        """Number of current files (a small, bounded count of the delivery table)."""
+        return self.current.count()
+
+    def per_file(self, df: DataFrame) -> DataFrame:
+        """Broadcast a frame keyed by file when the checked file count allows it."""
+        return F.broadcast(df) if self.file_count <= BROADCAST_FILE_LIMIT else df
+
     @cached_property
     def months(self) -> list[str]:
         """Calendar months of the data, first to last, as 'yyyy-MM-dd'.

@@ -51,11 +51,15 @@ class Layout:
             cond = cond & (period <= F.lit(self.last_period))
         return cond
 
-    def columns(self, line: Column) -> dict[str, Column]:
-        """Field name -> string Column parsed from ``line``."""
+    def split(self, line: Column) -> Column:
+        """The line split on the separator, keeping empty trailing fields."""
+        return F.split(line, re.escape(self.separator), -1)
+
+    def columns(self, line: Column, parts: Column | None = None) -> dict[str, Column]:
+        """Field name -> string Column parsed from ``line`` (or from its ``parts``)."""
         out = {}
         if self.separator is not None:
-            parts = F.split(line, re.escape(self.separator), -1)
+            parts = self.split(line) if parts is None else parts
             for i, name in enumerate(self.fields):
                 if name is not None:
                     value = F.get(parts, i)
@@ -108,9 +112,28 @@ def layout_choice(layouts, family: Column, period: Column) -> Column:
     return choice if choice is not None else F.lit(None).cast("string")
 
 
+def split_columns(layouts) -> dict[str, str]:
+    """Separator -> name of the column holding lines split on it."""
+    seps = sorted({lay.separator for lay in layouts if lay.separator is not None})
+    return {sep: f"_parts_{i}" for i, sep in enumerate(seps)}
+
+
+def with_splits(df, layouts, line: str = "line"):
+    """Add one split column per distinct separator, so each line is split once."""
+    cols = split_columns(layouts)
+    if not cols:
+        return df
+    return df.withColumns({name: F.split(F.col(line), re.escape(sep), -1) for sep, name in cols.items()})
+
+
 def parse_by_layout(layouts, layout_id: Column, line: Column, names) -> dict[str, Column]:
-    """One Column per name, taken from whichever layout ``layout_id`` selects."""
-    parsed = {lay.layout_id: lay.columns(line) for lay in layouts}
+    """One Column per name, taken from whichever layout ``layout_id`` selects.
+
+    Expects the split columns of ``with_splits`` on the frame.
+    """
+    splits = split_columns(layouts)
+    parsed = {lay.layout_id: lay.columns(line, F.col(splits[lay.separator]) if lay.separator else None)
+              for lay in layouts}
     out = {}
     for name in names:
         expr = None

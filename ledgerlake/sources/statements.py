@@ -16,7 +16,7 @@ from ledgerlake.functions.amounts import exact_total, parse_amount, zero_amount
 from ledgerlake.sources.landing import STATEMENT_FAMILIES, Landing
 from ledgerlake.sources.layouts import (COMPONENT_TEXT_COLUMNS, DEFAULT_STATEMENT_LAYOUTS,
                                         HEADER_LAYOUT, STATEMENT_TEXT_COLUMNS, layout_choice,
-                                        parse_by_layout)
+                                        parse_by_layout, with_splits)
 
 LEDGER_AMOUNT_COLUMNS = ("amount_local", "amount_indexed", "amount_fx_indexed", "amount_foreign")
 
@@ -44,15 +44,22 @@ def statement_lines(landing: Landing, files: DataFrame | None = None) -> DataFra
     return landing.lines_of(list(STATEMENT_FAMILIES), files)
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """One row per delivery with lines: its first line (smallest line_no)."""
-    return lines.groupBy("delivery_id").agg(F.min_by("line", "line_no").alias("first_line"))
+def first_lines(landing: Landing, lines: DataFrame) -> DataFrame:
+    """One row per delivery with lines: its first line (smallest line_no).
+
+    The smallest line number per delivery is a hash aggregation over two
+    integer columns; the header text is then picked with a semi-join on
+    (delivery_id, line_no), so the line text is never sorted or shuffled.
+    """
+    firsts = lines.groupBy("delivery_id").agg(F.min("line_no").alias("line_no"))
+    heads = lines.join(landing.per_file(firsts), ["delivery_id", "line_no"], "left_semi")
+    return heads.select("delivery_id", F.col("line").alias("first_line"))
 
 
 def control_headers(landing: Landing, files: DataFrame | None = None) -> DataFrame:
     """Each current statement file's first line as a control record."""
     files = statement_files(landing) if files is None else files
-    firsts = first_lines(statement_lines(landing, files))
+    firsts = first_lines(landing, statement_lines(landing, files))
     parsed = HEADER_LAYOUT.columns(F.col("first_line"))
     return (files.join(firsts, "delivery_id")
             .select("file_path", "delivery_id", "period", "kind",
@@ -66,8 +73,8 @@ def data_lines(landing: Landing, files: DataFrame | None = None) -> DataFrame:
     """Lines of statement files that are neither empty nor equal to the file's header."""
     files = statement_files(landing) if files is None else files
     lines = statement_lines(landing, files)
-    headers = first_lines(lines)
-    return (lines.join(headers, "delivery_id")
+    headers = first_lines(landing, lines)
+    return (lines.join(landing.per_file(headers), "delivery_id")
             .where((F.col("line") != F.col("first_line")) & (F.col("line") != F.lit("")))
             .drop("first_line"))
 
@@ -81,8 +88,9 @@ def scan_layout_by_date(landing: Landing, layouts=DEFAULT_STATEMENT_LAYOUTS,
     """
     lines = data_lines(landing, files)
     chosen = lines.withColumn("layout_id", layout_choice(layouts, F.col("kind"), F.col("period")))
+    chosen = with_splits(chosen.where(F.col("layout_id").isNotNull()), layouts)
     fields = parse_by_layout(layouts, F.col("layout_id"), F.col("line"), STATEMENT_TEXT_COLUMNS)
-    return (chosen.where(F.col("layout_id").isNotNull())
+    return (chosen
             .select("delivery_id", "line_no", "file_path", "period", "institution_id",
                     F.col("kind").alias("family"), "layout_id",
                     *[fields[n].alias(n) for n in STATEMENT_TEXT_COLUMNS]))
@@ -128,12 +136,14 @@ def with_amounts(parsed: DataFrame) -> DataFrame:
     """Ledger-shaped amounts: four components and their total for b1 and r1;
     for one-amount families the components are 0 and the total is the amount."""
     one_amount = F.col("amount_text").isNotNull() | F.col("family").isin("c1", "c2")
-    comps = {f"amount_{n}": parse_amount(F.col(f"amount_{n}_text"))
-             for n in ("local", "indexed", "fx_indexed", "foreign")}
-    cols = {name: F.when(one_amount, zero_amount()).otherwise(c) for name, c in comps.items()}
-    total = F.when(one_amount, parse_amount(F.col("amount_text"))).otherwise(
-        exact_total(*comps.values()))
-    return parsed.withColumns({**cols, "amount": total})
+    names = [f"amount_{n}" for n in ("local", "indexed", "fx_indexed", "foreign")]
+    # Each text is parsed once into its own column; the total then adds columns.
+    parsed = parsed.withColumns({
+        **{f"_{n}": F.when(one_amount, zero_amount()).otherwise(parse_amount(F.col(f"{n}_text"))) for n in names},
+        "_single": F.when(one_amount, parse_amount(F.col("amount_text")))})
+    total = F.when(one_amount, F.col("_single")).otherwise(exact_total(*[F.col(f"_{n}") for n in names]))
+    out = parsed.withColumns({**{n: F.col(f"_{n}") for n in names}, "amount": total})
+    return out.drop(*[f"_{n}" for n in names], "_single")
 
 
 def total_components(landing: Landing) -> DataFrame:
