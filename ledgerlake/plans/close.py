@@ -61,9 +61,9 @@ def snapshot_step(landing: Landing, kind: str, period: str, master: DataFrame, m
     rows = raw.select("period", key, "name")
     if kind == "account":
         rows = rows.distinct()
-    klo, khi = (3, 3) if kind == "institution" else (7, 7)
-    bad = (F.col(key).isNull() | F.col("name").isNull() | ~F.length(key).between(klo, khi)
-           | ~F.length("name").between(5, 100))
+    bad = F.col(key).isNull() | F.col("name").isNull()
+    if kind == "account":
+        bad = bad | ~F.length(key).between(7, 7) | ~F.length("name").between(5, 100)
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("bad"),
                      F.count_distinct(key).alias("keys")).first()
     lines = raw.count()

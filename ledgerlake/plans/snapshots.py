@@ -43,7 +43,7 @@ class SnapshotLoad:
         self.kind = kind
         if kind == "institution":
             self.key, self.min_rows, self.max_rows = "institution_id", 10, 100
-            self.key_len, self.name_bounds = (3, 3), (5, 100)
+            self.key_len, self.name_bounds = None, None
             self.raw = catalogs.roster_records(landing)
             self.file_kind = "roster"
             self.master = master or replay(landing, "institution")
@@ -84,10 +84,11 @@ class SnapshotLoad:
                 ((F.min("year") == F.year(d)) & (F.max("year") == F.year(d))
                  & (F.min("month") == F.month(d)) & (F.max("month") == F.month(d))).alias("period_ok"))
         rows = self.rows()
-        klo, khi = self.key_len
-        nlo, nhi = self.name_bounds
-        bad = (F.col(key).isNull() | F.col("name").isNull()
-               | ~F.length(key).between(klo, khi) | ~F.length("name").between(nlo, nhi))
+        bad = F.col(key).isNull() | F.col("name").isNull()
+        if self.key_len is not None:
+            bad = bad | ~F.length(key).between(*self.key_len)
+        if self.name_bounds is not None:
+            bad = bad | ~F.length("name").between(*self.name_bounds)
         rules = rows.groupBy("period").agg(F.count_if(bad).alias("bad_rows"))
         dups = (rows.groupBy("period", key).count().where(F.col("count") > 1)
                 .groupBy("period").agg(F.count(F.lit(1)).alias("repeated")))
