@@ -20,7 +20,7 @@ from ledgerlake.plans.snapshots import SnapshotLoad
 from ledgerlake.sinks.parquet import read_table, replace_partitions
 from ledgerlake.sources import catalogs
 from ledgerlake.sources.landing import STATEMENT_FAMILIES, Landing
-from ledgerlake.sources.statements import data_lines, control_headers, statement_files, union_statements
+from ledgerlake.sources.statements import control_headers, statement_files, union_statements
 
 # Accepted data lines per statement file, per family (inclusive).
 DEFAULT_FILE_BOUNDS = {"b1": (10, 1000), "r1": (10, 1000), "c1": (10, 1000), "c2": (1, 1000)}
@@ -62,17 +62,50 @@ class LedgerLoad:
         """Ledger rows (with delivery_id and line_no) of roster institutions' files."""
         return union_statements(self.landing, files=self.files())
 
+    def key_file_counts(self) -> DataFrame:
+        """Ledger rows aggregated per (period, institution, account, delivery) with
+        the counts every row check needs, from a single pass over the rows.
+
+        Foreign keys become flags by left joins against the month's snapshots
+        (one row per key).  The aggregation combines map-side, so a key repeated
+        on a large share of the rows never lands whole in one task; the
+        per-key and per-file roll-ups both read this one aggregated frame.
+        """
+        rows = self.rows()
+        any_null = F.lit(False)
+        for c in LEDGER_COLUMNS:
+            any_null = any_null | F.col(c).isNull()
+        inst = (self.institutions_month.snapshot().select("period", "institution_id").distinct()
+                .withColumn("_in_roster", F.lit(True)))
+        acc = (self.accounts_month.snapshot().select("period", "account_id").distinct()
+               .withColumn("_in_chart", F.lit(True)))
+        flagged = (rows.join(inst, ["period", "institution_id"], "left")
+                   .join(acc, ["period", "account_id"], "left"))
+        return flagged.groupBy("period", "institution_id", "account_id", "delivery_id").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(any_null).alias("nulls"),
+            F.count_if(F.length("account_id") != 7).alias("bad_accounts"),
+            F.count_if(F.col("_in_roster").isNull()).alias("institution_orphans"),
+            F.count_if(F.col("account_id").isNotNull() & F.col("_in_chart").isNull()).alias("account_orphans"))
+
     @cached_property
     def status_rows(self) -> list:
         spark = self.landing.spark
         files = self.files()
-        expected = self.expected()
         have = files.select("period", "institution_id", F.col("kind").alias("family"))
-        missing = (expected.join(have, ["period", "institution_id", "family"], "left_anti")
+        missing = (self.expected().join(have, ["period", "institution_id", "family"], "left_anti")
                    .groupBy("period").agg(F.count(F.lit(1)).alias("missing_files")))
-        counts = (data_lines(self.landing, files).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("rows")))
+        kf = self.key_file_counts()
+        per_key = kf.groupBy("period", "institution_id", "account_id").agg(
+            *[F.sum(c).alias(c) for c in ("n", "nulls", "bad_accounts", "institution_orphans", "account_orphans")])
+        row_stats = per_key.groupBy("period").agg(
+            F.sum("n").alias("ledger_rows"), F.count_if(F.col("n") > 1).alias("repeated"),
+            F.sum("nulls").alias("null_rows"), F.sum("bad_accounts").alias("bad_accounts"),
+            F.sum("institution_orphans").alias("institution_orphans"),
+            F.sum("account_orphans").alias("account_orphans"))
+        counts = kf.groupBy("delivery_id").agg(F.sum("n").alias("rows"))
         per_file = (files.join(counts, "delivery_id", "left")
-                    .join(bounds_frame(spark, self.file_bounds), F.col("kind") == F.col("family"), "left")
+                    .join(F.broadcast(bounds_frame(spark, self.file_bounds)), F.col("kind") == F.col("family"), "left")
                     .select("period", F.coalesce("rows", F.lit(0)).alias("rows"), "min_rows", "max_rows"))
         bad_counts = (per_file.where(~F.coalesce(F.col("rows").between(F.col("min_rows"), F.col("max_rows")),
                                                  F.lit(True)))
@@ -80,27 +113,12 @@ class LedgerLoad:
         headers = control_headers(self.landing, files)
         bad_headers = (headers.where(~F.col("header_code").eqNullSafe(F.col("path_code")))
                        .groupBy("period").agg(F.count(F.lit(1)).alias("bad_headers")))
-        rows = self.rows()
-        dups = (rows.groupBy("period", "institution_id", "account_id").count().where(F.col("count") > 1)
-                .groupBy("period").agg(F.count(F.lit(1)).alias("repeated")))
-        any_null = F.lit(False)
-        for c in LEDGER_COLUMNS:
-            any_null = any_null | F.col(c).isNull()
-        row_stats = rows.groupBy("period").agg(
-            F.count(F.lit(1)).alias("ledger_rows"),
-            F.count_if(any_null).alias("null_rows"),
-            F.count_if(F.length("account_id") != 7).alias("bad_accounts"))
-        inst = self.institutions_month.snapshot().select("period", "institution_id")
-        acc = self.accounts_month.snapshot().select("period", "account_id")
-        inst_orphans = (rows.join(inst, ["period", "institution_id"], "left_anti")
-                        .groupBy("period").agg(F.count(F.lit(1)).alias("institution_orphans")))
-        acc_orphans = (rows.where(F.col("account_id").isNotNull()).join(acc, ["period", "account_id"], "left_anti")
-                       .groupBy("period").agg(F.count(F.lit(1)).alias("account_orphans")))
         roster_size = self.roster.groupBy("period").agg(F.count(F.lit(1)).alias("roster"))
         cal = spark.createDataFrame([(m,) for m in self.months], "period string")
         st = cal
-        for part in (roster_size, missing, bad_counts, bad_headers, dups, row_stats, inst_orphans, acc_orphans):
+        for part in (roster_size, missing, bad_counts, bad_headers, row_stats):
             st = st.join(part, "period", "left")
+
         def z(c):
             return F.coalesce(F.col(c), F.lit(0))
 
@@ -114,7 +132,7 @@ class LedgerLoad:
                   F.when(z("institution_orphans") > 0, F.lit("foreign_key_institution_month")),
                   F.when(z("account_orphans") > 0, F.lit("foreign_key_account_month"))]
         failed = F.filter(F.array(*checks), lambda x: x.isNotNull())
-        out = st.select("period", z("ledger_rows").alias("rows"), failed.alias("failed_checks"),
+        out = st.select("period", z("ledger_rows").cast("bigint").alias("rows"), failed.alias("failed_checks"),
                         (F.size(failed) == 0).alias("ok"))
         return sorted(out.collect(), key=lambda r: r["period"])
 

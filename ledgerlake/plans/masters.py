@@ -289,4 +289,15 @@ def default_months(landing: Landing, first: str | None = None, count: int | None
 
 def replay(landing: Landing, name: str, months=None, process: str | None = None, stamp=month_stamp,
            spec: MasterSpec | None = None) -> MasterReplay:
+    """The replay of a master over the data's months, shared within one landing.
+
+    Replays with default settings are kept on the landing, so the jobs of one
+    run that need the same master (as a parent for foreign keys, say) check its
+    months only once.
+    """
+    if months is None and spec is None and stamp is month_stamp:
+        key = ("replay", name, process)
+        if key not in landing._extra:
+            landing._extra[key] = MasterReplay(landing, SPECS[name], None, process, stamp)
+        return landing._extra[key]
     return MasterReplay(landing, spec or SPECS[name], months, process, stamp)

@@ -218,26 +218,34 @@ def dq_tolerance(landing: Landing, max_rows: int = 10, max_fraction: float = 0.0
 
 
 def error_detail_rows(landing: Landing) -> DataFrame:
-    """One row per (ledger row, failed rule) of the ledger's row rules."""
+    """One row per (ledger row, failed rule) of the ledger's row rules.
+
+    The rows are read once: same-month parents become flags by left joins,
+    and keys used by more than one row come from a map-side combined count
+    joined back (never a window, so a key holding many rows is not sent to
+    one task).
+    """
     rows = union_statements(landing).select("delivery_id", "line_no", *LEDGER_COLUMNS)
-    keys = ("period", "institution_id", "account_id")
-    w = Window.partitionBy(*keys)
-    rows = rows.withColumn("_key_rows", F.count(F.lit(1)).over(w))
+    keys = ["period", "institution_id", "account_id"]
+    inst, acc = composite_parents(landing)
+    flagged = (rows.join(inst.withColumn("_in_roster", F.lit(True)), ["period", "institution_id"], "left")
+               .join(acc.withColumn("_in_chart", F.lit(True)), ["period", "account_id"], "left"))
+    repeated = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.lit(True).alias("_repeated")))
+    flagged = (flagged.join(repeated, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys], "left")
+               .drop(*[f"_r_{k}" for k in keys]))
     bad_part = F.lit(False)
     for k in keys:
         bad_part = bad_part | F.col(k).isNull() | (F.col(k) == "")
     rules = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in LEDGER_COLUMNS]
     rules.append(F.when(F.col("account_id").isNotNull() & ~F.col("account_id").rlike(r"^[0-9]{7}$"),
                         F.lit("regex:account_id")))
-    rules.append(F.when((F.col("_key_rows") > 1) | bad_part, F.lit("primary_key")))
-    own = (rows.select("delivery_id", "line_no", "period", "institution_id", "account_id", "amount",
-                       F.explode(F.filter(F.array(*rules), lambda x: x.isNotNull())).alias("rule")))
-    fk = (dq_foreign_key_composite(landing, rows)
-          .select("delivery_id", "line_no", F.concat(F.lit("foreign_key:"), F.col("relationship")).alias("rule"))
-          .join(rows.select("delivery_id", "line_no", "period", "institution_id", "account_id", "amount"),
-                ["delivery_id", "line_no"]))
-    cols = ["delivery_id", "line_no", "rule", "period", "institution_id", "account_id", "amount"]
-    return own.select(*cols).unionByName(fk.select(*cols))
+    rules.append(F.when(F.col("_repeated").isNotNull() | bad_part, F.lit("primary_key")))
+    rules.append(F.when(F.col("_in_roster").isNull(), F.lit("foreign_key:institution_month")))
+    rules.append(F.when(F.col("_in_chart").isNull(), F.lit("foreign_key:account_month")))
+    return (flagged.select("delivery_id", "line_no", "period", "institution_id", "account_id", "amount",
+                           F.explode(F.filter(F.array(*rules), lambda x: x.isNotNull())).alias("rule"))
+            .select("delivery_id", "line_no", "rule", "period", "institution_id", "account_id", "amount"))
 
 
 RULE_META = {
@@ -388,9 +396,9 @@ def dq_foreign_key(landing: Landing, classification=None) -> DataFrame:
 
 def dq_severity_routing(landing: Landing, classification=None) -> DataFrame:
     checked = classification_checked(landing, classification)
-    w = Window.partitionBy("delivery_id")
-    return checked.select("delivery_id", "line_no", "failed", "status",
-                          F.max(F.col("has_error").cast("int")).over(w).cast("boolean").alias("file_error"))
+    files = checked.groupBy("delivery_id").agg(F.bool_or("has_error").alias("file_error"))
+    return checked.join(landing.per_file(files), "delivery_id").select(
+        "delivery_id", "line_no", "failed", "status", "file_error")
 
 
 # ----------------------------------------------------------- monitoring ----

@@ -157,7 +157,15 @@ class Landing:
 
     @cached_property
     def current(self) -> DataFrame:
-        return current_files(self.file_delivery)
+        """Current files, computed once and checkpointed to the shared folder.
+
+        The frame is small (one row per file) and read by almost every job,
+        so its lineage (path parsing and the latest-delivery aggregation) is
+        cut instead of being recomputed in every branch of every plan.
+        """
+        from ledgerlake.session import shared_root
+        shared_root(self.spark)
+        return current_files(self.file_delivery).checkpoint(eager=True)
 
     def current_of(self, kinds) -> DataFrame:
         kinds = [kinds] if isinstance(kinds, str) else list(kinds)
