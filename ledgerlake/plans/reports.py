@@ -428,7 +428,7 @@ def redelivery_changes(landing: Landing) -> DataFrame:
     w = Window.partitionBy("file_path").orderBy("received_at", "delivery_id")
     ordered = deliveries.select("file_path", "delivery_id", "period", "institution_id", "kind",
                                 F.lag("delivery_id").over(w).alias("prev_delivery"))
-    rows = union_statements(landing, files=deliveries)
+    rows = union_statements(landing, files=deliveries, current=False)
     sums = rows.groupBy("delivery_id", "account_id").agg(
         F.sum("amount").try_cast(AMOUNT_TYPE).alias("amount"), F.count(F.lit(1)).alias("_n"))
     pairs = ordered.where(F.col("prev_delivery").isNotNull()).select("file_path", "delivery_id", "prev_delivery")

@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Generated methods above the JIT's size limit run interpreted; let Spark
+    # fall back to its non-generated path for them instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.periods import month_text_to_period
 
 LINE_TABLES = ("statement_line", "chart_line", "classification_line", "catalog_line")
+# Declared schemas of the landing tables (read without inference).
+DELIVERY_SCHEMA = "delivery_id bigint, file_path string, received_at timestamp"
+LINE_SCHEMA = "line_id bigint, delivery_id bigint, line_no int, line string"
 # Frames with one row per file are broadcast to the line scans only while the
 # number of current files is at most this (checked at run time); above it
 # the joins fall back to shuffles.
@@ -112,16 +115,25 @@ def strip_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
+# Scans smaller than this are never worth spreading over more tasks.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a narrow scan over the session's cores.
 
     A line table stored as a few large row groups would be parsed by a few
-    tasks only.  When the scan has fewer partitions than the default
-    parallelism, rows are redistributed round-robin; a table of many files
-    (the normal case at scale) is left as it is, with no shuffle.
+    tasks only.  When the scan is larger than ``SPREAD_MIN_BYTES`` but has
+    fewer partitions than the default parallelism, rows are redistributed
+    round-robin; a table of many files (the normal case at scale) and a small
+    table are left as they are, with no shuffle.  Both tests use planning
+    information only (file sizes and splits), never a job.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 @dataclass
@@ -138,9 +150,9 @@ class Landing:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Landing":
         folder = folder.rstrip("/")
-        frames = {"file_delivery": spark.read.parquet(f"{folder}/file_delivery.parquet")}
+        frames = {"file_delivery": spark.read.schema(DELIVERY_SCHEMA).parquet(f"{folder}/file_delivery.parquet")}
         for name in LINE_TABLES:
-            frames[name] = spread(spark.read.parquet(f"{folder}/{name}.parquet"))
+            frames[name] = spread(spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/{name}.parquet"))
         return cls(**frames)
 
     @property

@@ -2,9 +2,9 @@
 
 A statement file's first line is a control header ``code<TAB>name``.  Every
 line equal to it (wherever it appears in that file) and every empty line is
-not data.  The header of each file is found with one partial aggregation per
-delivery (a small frame, one row per file) and joined back to the lines, so
-the large line table is scanned but never shuffled.
+not data.  The headers of all current files are found once per run (one row
+per file, checkpointed) and broadcast to the lines, so the large line table is
+scanned once per use and never shuffled.
 """
 
 from __future__ import annotations
@@ -56,10 +56,30 @@ def first_lines(landing: Landing, lines: DataFrame) -> DataFrame:
     return heads.select("delivery_id", F.col("line").alias("first_line"))
 
 
-def control_headers(landing: Landing, files: DataFrame | None = None) -> DataFrame:
-    """Each current statement file's first line as a control record."""
+def current_first_lines(landing: Landing) -> DataFrame:
+    """First line of every current statement file, computed once per landing.
+
+    The frame has one row per file; it is checkpointed to the shared folder
+    so that every later read of the statement lines needs a single scan.
+    """
+    key = ("statement_first_lines",)
+    if key not in landing._extra:
+        from ledgerlake.session import shared_root
+        shared_root(landing.spark)
+        landing._extra[key] = first_lines(landing, statement_lines(landing)).checkpoint(eager=True)
+    return landing._extra[key]
+
+
+def headers_for(landing: Landing, files: DataFrame | None, current: bool) -> DataFrame:
+    if current:
+        return current_first_lines(landing)
+    return first_lines(landing, statement_lines(landing, files))
+
+
+def control_headers(landing: Landing, files: DataFrame | None = None, current: bool = True) -> DataFrame:
+    """Each statement file's first line as a control record (current files by default)."""
     files = statement_files(landing) if files is None else files
-    firsts = first_lines(landing, statement_lines(landing, files))
+    firsts = headers_for(landing, files, current)
     parsed = HEADER_LAYOUT.columns(F.col("first_line"))
     return (files.join(firsts, "delivery_id")
             .select("file_path", "delivery_id", "period", "kind",
@@ -69,24 +89,28 @@ def control_headers(landing: Landing, files: DataFrame | None = None) -> DataFra
                     "first_line"))
 
 
-def data_lines(landing: Landing, files: DataFrame | None = None) -> DataFrame:
-    """Lines of statement files that are neither empty nor equal to the file's header."""
+def data_lines(landing: Landing, files: DataFrame | None = None, current: bool = True) -> DataFrame:
+    """Lines of statement files that are neither empty nor equal to the file's header.
+
+    ``files`` are current files unless ``current`` is false (older deliveries),
+    in which case their headers are found from their own lines.
+    """
     files = statement_files(landing) if files is None else files
     lines = statement_lines(landing, files)
-    headers = first_lines(landing, lines)
+    headers = headers_for(landing, files, current)
     return (lines.join(landing.per_file(headers), "delivery_id")
             .where((F.col("line") != F.col("first_line")) & (F.col("line") != F.lit("")))
             .drop("first_line"))
 
 
 def scan_layout_by_date(landing: Landing, layouts=DEFAULT_STATEMENT_LAYOUTS,
-                        files: DataFrame | None = None) -> DataFrame:
+                        files: DataFrame | None = None, current: bool = True) -> DataFrame:
     """Data lines of all statement families parsed with the layout valid at their period.
 
     Lines of files for which no layout is valid give no rows (see
     ``files_without_layout``).
     """
-    lines = data_lines(landing, files)
+    lines = data_lines(landing, files, current)
     chosen = lines.withColumn("layout_id", layout_choice(layouts, F.col("kind"), F.col("period")))
     chosen = with_splits(chosen.where(F.col("layout_id").isNotNull()), layouts)
     fields = parse_by_layout(layouts, F.col("layout_id"), F.col("line"), STATEMENT_TEXT_COLUMNS)
@@ -153,10 +177,14 @@ def total_components(landing: Landing) -> DataFrame:
 
 
 def union_statements(landing: Landing, periods=None, institutions=None,
-                     layouts=DEFAULT_STATEMENT_LAYOUTS, files: DataFrame | None = None) -> DataFrame:
-    """Every data line of every current statement file as a ledger row tagged by origin."""
+                     layouts=DEFAULT_STATEMENT_LAYOUTS, files: DataFrame | None = None,
+                     current: bool = True) -> DataFrame:
+    """Every data line of every current statement file as a ledger row tagged by origin.
+
+    With ``files`` and ``current=False`` the rows of other (older) deliveries.
+    """
     files = statement_files(landing, periods=periods, institutions=institutions) if files is None else files
-    parsed = scan_layout_by_date(landing, layouts, files)
+    parsed = scan_layout_by_date(landing, layouts, files, current)
     return (with_amounts(parsed)
             .select("delivery_id", "line_no", "period", "institution_id", "account_id",
                     F.upper("family").alias("origin"), *LEDGER_AMOUNT_COLUMNS, "amount"))
