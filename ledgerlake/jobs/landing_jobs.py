@@ -134,3 +134,26 @@ def late_deliveries(spark: SparkSession, folder: str, deadline_days: int = 20) -
 def redelivery_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger values that changed between consecutive deliveries of a statement file."""
     return reports.redelivery_changes(landing(spark, folder))
+
+
+# Ledger totals as named SQL steps: the statement rows pass through, then two
+# aggregating steps.
+LEDGER_TOTAL_STAGES = (
+    "rows",
+    """SELECT period, institution_id, origin, count(*) AS rows,
+              count_if(amount IS NULL) AS null_amounts,
+              CAST(coalesce(sum(amount), 0) AS DECIMAL(26, 2)) AS amount
+       FROM {rows} GROUP BY period, institution_id, origin""",
+    """SELECT period, institution_id, origin, rows, null_amounts, amount,
+              CAST(amount / 1000000 AS DECIMAL(26, 2)) AS amount_millions
+       FROM {per_origin}""",
+)
+
+
+def ledger_totals_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, institution and origin: ledger rows, null amounts and the total,
+    computed as a chain of named SQL steps over the statement rows."""
+    from ledgerlake.operators.sql_stages import SqlStage, last_stage
+    names = ("statement_rows", "per_origin", "totals")
+    stages = [SqlStage(n, q) for n, q in zip(names, LEDGER_TOTAL_STAGES)]
+    return last_stage(spark, stages, {"rows": statements.union_statements(landing(spark, folder))})
