@@ -1,12 +1,10 @@
 """Period-over-period measures on a dense institution-account-month grid.
 
 ``lag`` over the months present would pair a month with the last month
-*seen*, not the calendar month before it.  Instead, every (institution,
-account, month) sum contributes to its own month and to the next calendar
-month, and one grouped aggregation gives both amounts for every month of the
-grid.  The grid is each pair's months from its first period to the last
-month of the data, so a gap month or a month after an account disappears
-still yields a row.
+*seen*, not the calendar month before it.  Instead each pair's month sums are
+looked up by calendar month on a grid of the pair's months from its first
+period to the last month of the data, so a gap month or a month after an
+account disappears still yields a row with 0.
 """
 
 from __future__ import annotations
@@ -28,28 +26,29 @@ def monthly_sums(ledger: DataFrame) -> DataFrame:
 def period_spine(ledger: DataFrame, last_period: str | None = None) -> DataFrame:
     """Dense grid with current and previous calendar month amounts.
 
-    ``last_period`` is the data's last month (default: the ledger's maximum).
+    Rows are first summed per (pair, month) with map-side combining; each
+    pair then gathers its month sums into a map (at most one entry per
+    calendar month, so bounded by the calendar, not the data) and explodes
+    the months from its first period to ``last_period`` (default: the
+    ledger's last month), looking up the month and the month before.  Two
+    shuffles, no joins.
     """
     sums = monthly_sums(ledger)
     if last_period is None:
-        row = ledger.agg(F.max("period").alias("m")).first()
+        row = sums.agg(F.max("period").alias("m")).first()
         last_period = row["m"] if row else None
+    zero = F.lit(0).cast(AMOUNT_TYPE)
     if last_period is None:
         return sums.select(*PAIR, "period", F.lit(None).cast("string").alias("prev_period"),
-                           sums["amount"].alias("amount_cur"), sums["amount"].alias("amount_prev")).limit(0)
-    spans = sums.groupBy(*PAIR).agg(F.min("period").alias("first"))
-    grid = spans.select(*PAIR, F.explode(month_sequence(F.col("first"), F.lit(last_period))).alias("period"))
-    zero = F.lit(0).cast(AMOUNT_TYPE)
-    contrib = sums.select(*PAIR, F.explode(F.array(
-        F.struct(F.col("period").alias("period"), F.col("amount").alias("cur"), zero.alias("prev")),
-        F.struct(shift_period(F.col("period"), 1).alias("period"), zero.alias("cur"), F.col("amount").alias("prev")),
-    )).alias("c")).select(*PAIR, "c.*")
-    amounts = contrib.groupBy(*PAIR, "period").agg(sum_amount(F.col("cur")).alias("amount_cur"),
-                                                  sum_amount(F.col("prev")).alias("amount_prev"))
-    out = grid.join(amounts, [*PAIR, "period"], "left")
-    return out.select(*PAIR, "period", shift_period(F.col("period"), -1).alias("prev_period"),
-                      F.coalesce("amount_cur", zero).alias("amount_cur"),
-                      F.coalesce("amount_prev", zero).alias("amount_prev"))
+                           zero.alias("amount_cur"), zero.alias("amount_prev")).limit(0)
+    per_pair = sums.groupBy(*PAIR).agg(
+        F.min("period").alias("_first"),
+        F.map_from_entries(F.collect_list(F.struct("period", "amount"))).alias("_m"))
+    grid = per_pair.select(*PAIR, "_m", F.explode(month_sequence(F.col("_first"), F.lit(last_period))).alias("period"))
+    prev = shift_period(F.col("period"), -1)
+    return grid.select(*PAIR, "period", prev.alias("prev_period"),
+                       F.coalesce(F.try_element_at("_m", F.col("period")), zero).alias("amount_cur"),
+                       F.coalesce(F.try_element_at("_m", prev), zero).alias("amount_prev"))
 
 
 def pairs_of_origin(ledger: DataFrame, origins) -> DataFrame:
