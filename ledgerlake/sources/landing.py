@@ -119,6 +119,14 @@ def strip_carriage_return(line: Column) -> Column:
 SPREAD_MIN_BYTES = 4 * 1024 * 1024
 
 
+def delivery_range(files: DataFrame):
+    """(lowest, highest) delivery_id of a small frame of files, or None if empty."""
+    row = files.agg(F.min("delivery_id").alias("lo"), F.max("delivery_id").alias("hi")).first()
+    if row is None or row["lo"] is None:
+        return None
+    return row["lo"], row["hi"]
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a narrow scan over the session's cores.
 
@@ -183,23 +191,34 @@ class Landing:
         kinds = [kinds] if isinstance(kinds, str) else list(kinds)
         return self.current.where(F.col("kind").isin(kinds))
 
-    def lines_of(self, kinds, files: DataFrame | None = None) -> DataFrame:
-        """Lines of the current files of the given kinds, without a trailing CR.
+    def lines_of(self, kinds, files: DataFrame | None = None, delivery_range=None) -> DataFrame:
+        """Lines of the current files of the given kinds (or of ``files``), without a
+        trailing CR.
 
-        Columns: delivery_id, line_no, line, file_path, kind, period,
-        institution_id, version.
+        ``delivery_range`` (lowest, highest delivery_id) is pushed into the
+        line scan, where Parquet row-group statistics skip the row groups of
+        other deliveries.  Columns: delivery_id, line_no, line, file_path,
+        kind, period, institution_id, version.
         """
         kinds = [kinds] if isinstance(kinds, str) else list(kinds)
         tables = {LINE_TABLE_OF_KIND[k] for k in kinds}
         if len(tables) != 1:
             raise ValueError(f"kinds {kinds} live in different line tables")
         files = self.current_of(kinds) if files is None else files
-        lines = self.table(tables.pop()).select(
-            "delivery_id", "line_no", strip_carriage_return(F.col("line")).alias("line"))
+        lines = self.raw_lines(tables.pop(), delivery_range)
         return lines.join(
             self.per_file(files.select("delivery_id", "file_path", "kind", "period", "institution_id", "version")),
             "delivery_id")
 
+    def raw_lines(self, table: str, delivery_range=None) -> DataFrame:
+        """delivery_id, line_no and CR-stripped line of a line table, optionally
+        limited to a range of deliveries."""
+        lines = self.table(table)
+        if delivery_range is not None:
+            lo, hi = delivery_range
+            lines = lines.where(F.col("delivery_id").between(lo, hi))
+        return lines.select("delivery_id", "line_no", strip_carriage_return(F.col("line")).alias("line"))
+
     @cached_property
     def file_count(self) -> int:
         """Number of current files (a small, bounded count of the delivery table)."""

@@ -2,9 +2,10 @@
 
 A statement file's first line is a control header ``code<TAB>name``.  Every
 line equal to it (wherever it appears in that file) and every empty line is
-not data.  The headers of all current files are found once per run (one row
-per file, checkpointed) and broadcast to the lines, so the large line table is
-scanned once per use and never shuffled.
+not data.  The first line of every delivery is found once per run and
+delivery range (one row per delivery, checkpointed) and broadcast to the
+lines, so the large line table is scanned once per use and never shuffled.
+Jobs over some months read only the row groups of those months' deliveries.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import exact_total, parse_amount, zero_amount
-from ledgerlake.sources.landing import STATEMENT_FAMILIES, Landing
+from ledgerlake.sources.landing import STATEMENT_FAMILIES, Landing, delivery_range
 from ledgerlake.sources.layouts import (COMPONENT_TEXT_COLUMNS, DEFAULT_STATEMENT_LAYOUTS,
                                         HEADER_LAYOUT, STATEMENT_TEXT_COLUMNS, layout_choice,
                                         parse_by_layout, with_splits)
@@ -39,49 +40,43 @@ def scan_templated_paths(landing: Landing, family: str, periods, institutions=No
                     F.col("kind").alias("family")))
 
 
-def statement_lines(landing: Landing, files: DataFrame | None = None) -> DataFrame:
+def statement_lines(landing: Landing, files: DataFrame | None = None, delivery_range=None) -> DataFrame:
     """All lines of current statement files (or of ``files``)."""
-    return landing.lines_of(list(STATEMENT_FAMILIES), files)
+    return landing.lines_of(list(STATEMENT_FAMILIES), files, delivery_range)
 
 
-def first_lines(landing: Landing, lines: DataFrame) -> DataFrame:
-    """One row per delivery with lines: its first line (smallest line_no).
+def first_lines(landing: Landing, delivery_range=None) -> DataFrame:
+    """One row per delivery with statement lines: its first line (smallest line_no).
 
     The smallest line number per delivery is a hash aggregation over two
     integer columns; the header text is then picked with a semi-join on
     (delivery_id, line_no), so the line text is never sorted or shuffled.
+    The frame (one row per delivery, current or not) is computed once per
+    landing and delivery range and checkpointed to the shared folder, so
+    later reads of the statement lines need a single scan.
     """
-    firsts = lines.groupBy("delivery_id").agg(F.min("line_no").alias("line_no"))
-    heads = lines.join(landing.per_file(firsts), ["delivery_id", "line_no"], "left_semi")
-    return heads.select("delivery_id", F.col("line").alias("first_line"))
-
-
-def current_first_lines(landing: Landing) -> DataFrame:
-    """First line of every current statement file, computed once per landing.
-
-    The frame has one row per file; it is checkpointed to the shared folder
-    so that every later read of the statement lines needs a single scan.
-    """
-    key = ("statement_first_lines",)
+    key = ("first_lines", delivery_range)
     if key not in landing._extra:
         from ledgerlake.session import shared_root
         shared_root(landing.spark)
-        landing._extra[key] = first_lines(landing, statement_lines(landing)).checkpoint(eager=True)
+        raw = landing.raw_lines("statement_line", delivery_range)
+        firsts = raw.groupBy("delivery_id").agg(F.min("line_no").alias("line_no"))
+        heads = raw.join(landing.per_file(firsts), ["delivery_id", "line_no"], "left_semi")
+        landing._extra[key] = heads.select("delivery_id", F.col("line").alias("first_line")).checkpoint(eager=True)
     return landing._extra[key]
 
 
-def headers_for(landing: Landing, files: DataFrame | None, current: bool) -> DataFrame:
-    if current:
-        return current_first_lines(landing)
-    return first_lines(landing, statement_lines(landing, files))
+def _range(files: DataFrame | None):
+    return None if files is None else delivery_range(files)
 
 
-def control_headers(landing: Landing, files: DataFrame | None = None, current: bool = True) -> DataFrame:
+def control_headers(landing: Landing, files: DataFrame | None = None) -> DataFrame:
     """Each statement file's first line as a control record (current files by default)."""
+    rng = _range(files)
     files = statement_files(landing) if files is None else files
-    firsts = headers_for(landing, files, current)
+    firsts = first_lines(landing, rng)
     parsed = HEADER_LAYOUT.columns(F.col("first_line"))
-    return (files.join(firsts, "delivery_id")
+    return (files.join(landing.per_file(firsts), "delivery_id")
             .select("file_path", "delivery_id", "period", "kind",
                     F.col("institution_id").alias("path_code"),
                     parsed["header_code"].alias("header_code"),
@@ -89,28 +84,29 @@ def control_headers(landing: Landing, files: DataFrame | None = None, current: b
                     "first_line"))
 
 
-def data_lines(landing: Landing, files: DataFrame | None = None, current: bool = True) -> DataFrame:
+def data_lines(landing: Landing, files: DataFrame | None = None) -> DataFrame:
     """Lines of statement files that are neither empty nor equal to the file's header.
 
-    ``files`` are current files unless ``current`` is false (older deliveries),
-    in which case their headers are found from their own lines.
+    ``files`` may be any deliveries of statement paths (current or not);
+    when given, only the row groups of their delivery range are read.
     """
+    rng = _range(files)
     files = statement_files(landing) if files is None else files
-    lines = statement_lines(landing, files)
-    headers = headers_for(landing, files, current)
+    lines = statement_lines(landing, files, rng)
+    headers = first_lines(landing, rng)
     return (lines.join(landing.per_file(headers), "delivery_id")
             .where((F.col("line") != F.col("first_line")) & (F.col("line") != F.lit("")))
             .drop("first_line"))
 
 
 def scan_layout_by_date(landing: Landing, layouts=DEFAULT_STATEMENT_LAYOUTS,
-                        files: DataFrame | None = None, current: bool = True) -> DataFrame:
+                        files: DataFrame | None = None) -> DataFrame:
     """Data lines of all statement families parsed with the layout valid at their period.
 
     Lines of files for which no layout is valid give no rows (see
     ``files_without_layout``).
     """
-    lines = data_lines(landing, files, current)
+    lines = data_lines(landing, files)
     chosen = lines.withColumn("layout_id", layout_choice(layouts, F.col("kind"), F.col("period")))
     chosen = with_splits(chosen.where(F.col("layout_id").isNotNull()), layouts)
     fields = parse_by_layout(layouts, F.col("layout_id"), F.col("line"), STATEMENT_TEXT_COLUMNS)
@@ -177,14 +173,15 @@ def total_components(landing: Landing) -> DataFrame:
 
 
 def union_statements(landing: Landing, periods=None, institutions=None,
-                     layouts=DEFAULT_STATEMENT_LAYOUTS, files: DataFrame | None = None,
-                     current: bool = True) -> DataFrame:
+                     layouts=DEFAULT_STATEMENT_LAYOUTS, files: DataFrame | None = None) -> DataFrame:
     """Every data line of every current statement file as a ledger row tagged by origin.
 
-    With ``files`` and ``current=False`` the rows of other (older) deliveries.
+    ``periods`` and ``institutions`` restrict the files (and so the delivery
+    range read); ``files`` may also list older deliveries of a path.
     """
-    files = statement_files(landing, periods=periods, institutions=institutions) if files is None else files
-    parsed = scan_layout_by_date(landing, layouts, files, current)
+    if files is None and (periods is not None or institutions is not None):
+        files = statement_files(landing, periods=periods, institutions=institutions)
+    parsed = scan_layout_by_date(landing, layouts, files)
     return (with_amounts(parsed)
             .select("delivery_id", "line_no", "period", "institution_id", "account_id",
                     F.upper("family").alias("origin"), *LEDGER_AMOUNT_COLUMNS, "amount"))
