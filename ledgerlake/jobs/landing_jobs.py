@@ -44,6 +44,14 @@ def scan_layout_by_date(spark: SparkSession, folder: str, layouts=None) -> DataF
     return statements.scan_layout_by_date(land, **kw).drop("file_path")
 
 
+def files_without_layout(spark: SparkSession, folder: str, layouts=None) -> DataFrame:
+    """Current statement files whose month no declared layout of their family covers;
+    their lines are not parsed, so they are reported instead."""
+    land = landing(spark, folder)
+    kw = {} if layouts is None else {"layouts": layouts}
+    return statements.files_without_layout(land, **kw)
+
+
 def scan_control_header(spark: SparkSession, folder: str) -> DataFrame:
     """Each statement file's first line as a control record."""
     return statements.control_headers(landing(spark, folder)).select(

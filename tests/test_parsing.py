@@ -88,3 +88,19 @@ def test_fixed_width_and_roster_records(spark):
     assert prods == [("AMORT", "CREDITO AMORTIZABLE"), ("SHORT", None), ("TARJ", "TARJETAS"), ("X", None)]
     recs = sorted((r["institution_id"], r["name"]) for r in catalogs.roster_records(land).collect())
     assert recs == [("001", "BANCO UNO "), ("007", "BANCO SIETE"), ("2023 fin de archivo", None)]
+
+
+def test_layout_by_date_picks_the_valid_layout_and_reports_uncovered_files(spark):
+    from ledgerlake.sources.layouts import Layout
+    land = make_landing(spark, [
+        (1, "statements/202301/c1202301001.txt", 1, ["001\tBANCO UNO", "8000001\t" + money(4) + "\t"]),
+        (2, "statements/202302/c1202302001.txt", 1, ["001\tBANCO UNO", "8000001\t" + money(5) + "\tX"]),
+        (3, "statements/202303/c2202303001.txt", 1, ["001\tBANCO UNO", "9000001\t" + money(6) + "\t"]),
+    ])
+    layouts = (Layout("c1_old", "c1", ("account_id", "amount_text"), last_period="2023-01-01"),
+               Layout("c1_new", "c1", ("account_id", None, "amount_text"), first_period="2023-02-01"))
+    rows = {r["period"]: (r["layout_id"], r["amount_text"]) for r in
+            statements.scan_layout_by_date(land, layouts).collect()}
+    assert rows == {"2023-01-01": ("c1_old", money(4)), "2023-02-01": ("c1_new", "X")}
+    missing = [r["file_path"] for r in statements.files_without_layout(land, layouts).collect()]
+    assert missing == ["statements/202303/c2202303001.txt"]
