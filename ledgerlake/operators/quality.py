@@ -168,3 +168,25 @@ def foreign_key_violations(child: DataFrame, parent: DataFrame, on, nulls_allowe
             cond = cond & F.col(c).isNotNull()
         rows = child.where(cond)
     return rows.join(parent.select(*on), on, "left_anti")
+
+
+def collect_period_stats(*frames) -> dict:
+    """Collect per-period statistics from several small aggregates in one job.
+
+    Each frame has a ``period`` column and numeric (or boolean) statistics;
+    they are turned into (period, stat, value) rows, unioned and collected,
+    so only one row per period and statistic reaches the driver.  Returns
+    {period: {stat: value}}.
+    """
+    parts = None
+    for df in frames:
+        stats = [c for c in df.columns if c != "period"]
+        items = F.array(*[F.struct(F.lit(c).alias("stat"), F.col(c).cast("bigint").alias("value")) for c in stats])
+        part = df.select("period", F.inline(items))
+        parts = part if parts is None else parts.unionByName(part)
+    out: dict = {}
+    if parts is None:
+        return out
+    for r in parts.collect():
+        out.setdefault(r["period"], {})[r["stat"]] = r["value"]
+    return out

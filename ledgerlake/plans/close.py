@@ -41,7 +41,7 @@ def master_step(landing: Landing, name: str, period: str, feed: DataFrame | None
     earlier = [m for m in landing.months if m < period]
     before = MasterReplay(landing, spec, earlier, feed=feed)
     feed = before.feed
-    status = month_checks(feed, spec, [period]).collect()
+    status = month_checks(feed, spec, [period])
     ok = bool(status and status[0]["ok"])
     month_feed = feed.where(F.col("period") == period).select(spec.key, *spec.columns)
     if not ok:
@@ -109,7 +109,7 @@ def monthly_close(landing: Landing, period: str, workspace: str | None = None,
     feed = MasterReplay(landing, spec, []).feed
     earlier = [m for m in landing.months if m < period]
     before = MasterReplay(landing, spec, earlier, feed=feed)
-    status = month_checks(feed, spec, [period]).collect()
+    status = month_checks(feed, spec, [period])
     if not (status and status[0]["ok"]):
         results.append(("load_accounts", False, 0))
         return finish()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.periods import add_months
+from ledgerlake.operators.quality import collect_period_stats
 from ledgerlake.plans.contracts import LEDGER_MONTH
 from ledgerlake.plans.snapshots import SnapshotLoad
 from ledgerlake.sinks.parquet import read_table, replace_partitions
@@ -114,31 +115,23 @@ class LedgerLoad:
         bad_headers = (headers.where(~F.col("header_code").eqNullSafe(F.col("path_code")))
                        .groupBy("period").agg(F.count(F.lit(1)).alias("bad_headers")))
         roster_size = self.roster.groupBy("period").agg(F.count(F.lit(1)).alias("roster"))
-        cal = spark.createDataFrame([(m,) for m in self.months], "period string")
-        st = cal
-        for part in (roster_size, missing, bad_counts, bad_headers, row_stats):
-            st = st.join(part, "period", "left")
-
-        def z(c):
-            return F.coalesce(F.col(c), F.lit(0))
-
-        checks = [F.when(z("roster") == 0, F.lit("roster_empty")),
-                  F.when(z("missing_files") > 0, F.lit("files_missing")),
-                  F.when(z("bad_counts") > 0, F.lit("row_count")),
-                  F.when(z("bad_headers") > 0, F.lit("header_key")),
-                  F.when(z("repeated") > 0, F.lit("primary_key")),
-                  F.when(z("null_rows") > 0, F.lit("not_null")),
-                  F.when(z("bad_accounts") > 0, F.lit("account_id_length")),
-                  F.when(z("institution_orphans") > 0, F.lit("foreign_key_institution_month")),
-                  F.when(z("account_orphans") > 0, F.lit("foreign_key_account_month"))]
-        failed = F.filter(F.array(*checks), lambda x: x.isNotNull())
-        out = st.select("period", z("ledger_rows").cast("bigint").alias("rows"), failed.alias("failed_checks"),
-                        (F.size(failed) == 0).alias("ok"))
-        return sorted(out.collect(), key=lambda r: r["period"])
+        stats = collect_period_stats(roster_size, missing, bad_counts, bad_headers, row_stats)
+        # Check name -> the statistic that must be 0 for the month to pass.
+        counted = (("files_missing", "missing_files"), ("row_count", "bad_counts"), ("header_key", "bad_headers"),
+                   ("primary_key", "repeated"), ("not_null", "null_rows"), ("account_id_length", "bad_accounts"),
+                   ("foreign_key_institution_month", "institution_orphans"),
+                   ("foreign_key_account_month", "account_orphans"))
+        out = []
+        for m in self.months:
+            st = stats.get(m, {})
+            failed = [] if st.get("roster") else ["roster_empty"]
+            failed += [check for check, stat in counted if st.get(stat)]
+            out.append({"period": m, "rows": st.get("ledger_rows") or 0, "failed_checks": failed, "ok": not failed})
+        return out
 
     def status(self) -> DataFrame:
-        return self.landing.spark.createDataFrame(
-            [tuple(r) for r in self.status_rows], "period string, rows bigint, failed_checks array<string>, ok boolean")
+        rows = [(r["period"], r["rows"], r["failed_checks"], r["ok"]) for r in self.status_rows]
+        return self.landing.spark.createDataFrame(rows, "period string, rows bigint, failed_checks array<string>, ok boolean")
 
     @cached_property
     def ok_months(self) -> list[str]:

@@ -26,8 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.periods import add_months, month_sequence
-from ledgerlake.operators.quality import (ERROR, WARNING, Rule, count_between, length_rules,
-                                          not_null, rule_failure_counts)
+from ledgerlake.operators.quality import ERROR, WARNING, Rule, length_rules, not_null
 from ledgerlake.sources import catalogs
 from ledgerlake.sources.landing import Landing
 
@@ -110,39 +109,57 @@ def master_feed(landing: Landing, spec: MasterSpec) -> DataFrame:
     raise ValueError(spec.name)
 
 
-def month_checks(feed: DataFrame, spec: MasterSpec, months: list[str]) -> DataFrame:
-    """One row per calendar month: rows, failed checks, warnings and ``ok``.
+def month_stats(feed: DataFrame, spec: MasterSpec, months: list[str]) -> DataFrame:
+    """Per month of ``months`` with feed rows: rows, repeated keys, failures per rule
+    and, with a period check, the range of the year and month columns.
 
-    A month without a file has 0 rows and fails its row-count check.
+    Two aggregations: per (month, key), which combines map-side, then per month.
     """
-    spark = feed.sparkSession
-    counts = rule_failure_counts(feed, spec.rules, ["period"])
-    repeats = (feed.where(F.col(spec.key).isNotNull())
-               .groupBy("period", spec.key).count().where(F.col("count") > 1)
-               .groupBy("period").agg(F.count(F.lit(1)).alias("repeated_keys")))
-    calendar = spark.createDataFrame([(m,) for m in months], "period string")
-    st = calendar.join(counts, "period", "left").join(repeats, "period", "left")
-    rows = F.coalesce(F.col("total"), F.lit(0))
-    checks = [F.when(~count_between(rows, spec.min_rows, spec.max_rows), F.lit("row_count")),
-              F.when(F.coalesce(F.col("repeated_keys"), F.lit(0)) > 0, F.lit(f"{spec.key}_unique"))]
-    warnings = []
-    for r in spec.rules:
-        flag = F.when(F.coalesce(F.col(f"failed_{r.name}"), F.lit(0)) > 0, F.lit(r.name))
-        (checks if r.severity == ERROR else warnings).append(flag)
+    rows = feed.where(F.col("period").isin(months))
+    per_key = [F.count(F.lit(1)).alias("_n")] + [F.count_if(r.fails()).alias(f"failed_{r.name}") for r in spec.rules]
     if spec.period_check:
-        per = (feed.groupBy("period")
-               .agg(F.min("year").alias("min_year"), F.max("year").alias("max_year"),
-                    F.min("month").alias("min_month"), F.max("month").alias("max_month")))
-        st = st.join(per, "period", "left")
-        d = F.to_date("period")
-        good = F.coalesce((F.col("min_year") == F.year(d)) & (F.col("max_year") == F.year(d))
-                          & (F.col("min_month") == F.month(d)) & (F.col("max_month") == F.month(d)),
-                          F.lit(False))
-        checks.append(F.when(~good, F.lit("period_matches")))
-    failed = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    warned = F.filter(F.array(*warnings), lambda x: x.isNotNull()) if warnings else F.array().cast("array<string>")
-    return st.select("period", rows.alias("rows"), failed.alias("failed_checks"),
-                     warned.alias("warnings"), (F.size(failed) == 0).alias("ok"))
+        per_key += [F.min("year").alias("min_year"), F.max("year").alias("max_year"),
+                    F.min("month").alias("min_month"), F.max("month").alias("max_month")]
+    k = rows.groupBy("period", spec.key).agg(*per_key)
+    per_month = [F.sum("_n").alias("rows"),
+                 F.count_if(F.col(spec.key).isNotNull() & (F.col("_n") > 1)).alias("repeated_keys")]
+    per_month += [F.sum(f"failed_{r.name}").alias(f"failed_{r.name}") for r in spec.rules]
+    if spec.period_check:
+        per_month += [F.min("min_year").alias("min_year"), F.max("max_year").alias("max_year"),
+                      F.min("min_month").alias("min_month"), F.max("max_month").alias("max_month")]
+    return k.groupBy("period").agg(*per_month)
+
+
+def month_verdicts(stats_rows, spec: MasterSpec, months: list[str]) -> list[dict]:
+    """Per calendar month: rows, failed checks, warnings and ok (months without a
+    file have 0 rows and fail their row-count check)."""
+    by_month = {r["period"]: r for r in stats_rows}
+    out = []
+    for m in months:
+        r = by_month.get(m)
+        rows = int(r["rows"]) if r is not None else 0
+        failed, warned = [], []
+        if not ((spec.min_rows is None or rows >= spec.min_rows) and (spec.max_rows is None or rows <= spec.max_rows)):
+            failed.append("row_count")
+        if r is not None and r["repeated_keys"]:
+            failed.append(f"{spec.key}_unique")
+        for rule in spec.rules:
+            if r is not None and r[f"failed_{rule.name}"]:
+                (failed if rule.severity == ERROR else warned).append(rule.name)
+        if spec.period_check:
+            year, month = int(m[:4]), int(m[5:7])
+            good = r is not None and (r["min_year"], r["max_year"], r["min_month"], r["max_month"]) == (year, year, month, month)
+            if not good:
+                failed.append("period_matches")
+        out.append({"period": m, "rows": rows, "failed_checks": failed, "warnings": warned, "ok": not failed})
+    return out
+
+
+def month_checks(feed: DataFrame, spec: MasterSpec, months: list[str]) -> list[dict]:
+    """Verdicts of ``months`` from one query; only per-month rows reach the driver."""
+    if not months:
+        return []
+    return month_verdicts(month_stats(feed, spec, months).collect(), spec, months)
 
 
 class MasterReplay:
@@ -160,13 +177,12 @@ class MasterReplay:
     @cached_property
     def status_rows(self) -> list:
         """Per-month verdicts (bounded by the calendar) collected once."""
-        if not self.months:
-            return []
-        return sorted(month_checks(self.feed, self.spec, self.months).collect(), key=lambda r: r["period"])
+        return month_checks(self.feed, self.spec, self.months)
 
     def status(self) -> DataFrame:
         schema = "period string, rows bigint, failed_checks array<string>, warnings array<string>, ok boolean"
-        return self.landing.spark.createDataFrame([tuple(r) for r in self.status_rows], schema)
+        rows = [(r["period"], r["rows"], r["failed_checks"], r["warnings"], r["ok"]) for r in self.status_rows]
+        return self.landing.spark.createDataFrame(rows, schema)
 
     @cached_property
     def first_failure(self) -> str | None:
@@ -216,7 +232,21 @@ class MasterReplay:
                     else F.lit(None).cast("string")) for c in self.spec.unmapped}
 
     def final(self, through: str | None = None) -> DataFrame:
-        """The master after the last good month (or after ``through``)."""
+        """The master after the last good month (or after ``through``).
+
+        The master after the last good month is read by several later steps
+        (foreign keys, classification, backups), so it is checkpointed once
+        to the shared folder.
+        """
+        if through is None:
+            if "_final" not in self.__dict__:
+                from ledgerlake.session import shared_root
+                shared_root(self.landing.spark)
+                self.__dict__["_final"] = self._final(None).checkpoint(eager=True)
+            return self.__dict__["_final"]
+        return self._final(through)
+
+    def _final(self, through: str | None) -> DataFrame:
         spec = self.spec
         rows = self.flagged(through)
         aggs = [F.max(F.struct("period", *spec.columns)).alias("_last"),

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.quality import count_between
+from ledgerlake.operators.quality import collect_period_stats
 from ledgerlake.plans.masters import MasterReplay, replay
 from ledgerlake.sources import catalogs
 from ledgerlake.sources.landing import Landing
@@ -75,41 +75,46 @@ class SnapshotLoad:
 
     @cached_property
     def status_rows(self) -> list:
-        key, spark = self.key, self.landing.spark
+        key = self.key
         raw = self.raw.where(F.col("period").isin(self.months))
-        counts = raw.groupBy("period").agg(F.count(F.lit(1)).alias("lines"))
+        raw_aggs = [F.count(F.lit(1)).alias("lines")]
         if self.kind == "account":
-            d = F.to_date("period")
-            per = raw.groupBy("period").agg(
-                ((F.min("year") == F.year(d)) & (F.max("year") == F.year(d))
-                 & (F.min("month") == F.month(d)) & (F.max("month") == F.month(d))).alias("period_ok"))
-        rows = self.rows()
+            raw_aggs += [F.min("year").alias("min_year"), F.max("year").alias("max_year"),
+                         F.min("month").alias("min_month"), F.max("month").alias("max_month")]
+        per_raw = raw.groupBy("period").agg(*raw_aggs)
         bad = F.col(key).isNull() | F.col("name").isNull()
         if self.key_len is not None:
             bad = bad | ~F.length(key).between(*self.key_len)
         if self.name_bounds is not None:
             bad = bad | ~F.length("name").between(*self.name_bounds)
-        rules = rows.groupBy("period").agg(F.count_if(bad).alias("bad_rows"))
-        dups = (rows.groupBy("period", key).count().where(F.col("count") > 1)
-                .groupBy("period").agg(F.count(F.lit(1)).alias("repeated")))
-        parent = master_as_of(self.master, self.months)
-        orphans = (rows.where(F.col(key).isNotNull()).join(parent, ["period", key], "left_anti")
-                   .groupBy("period").agg(F.count(F.lit(1)).alias("orphans")))
-        cal = spark.createDataFrame([(m,) for m in self.months], "period string")
-        st = (cal.join(counts, "period", "left").join(rules, "period", "left")
-              .join(dups, "period", "left").join(orphans, "period", "left"))
-        lines = F.coalesce("lines", F.lit(0))
-        checks = [F.when(~count_between(lines, self.min_rows, self.max_rows), F.lit("row_count")),
-                  F.when(F.coalesce("repeated", F.lit(0)) > 0, F.lit("primary_key")),
-                  F.when(F.coalesce("bad_rows", F.lit(0)) > 0, F.lit("not_null_or_length")),
-                  F.when(F.coalesce("orphans", F.lit(0)) > 0, F.lit("foreign_key"))]
-        if self.kind == "account":
-            st = st.join(per, "period", "left")
-            checks.append(F.when(~F.coalesce("period_ok", F.lit(False)), F.lit("period_matches")))
-        failed = F.filter(F.array(*checks), lambda x: x.isNotNull())
-        out = st.select("period", lines.alias("lines"), failed.alias("failed_checks"),
-                        (F.size(failed) == 0).alias("ok"))
-        return sorted(out.collect(), key=lambda r: r["period"])
+        parent = master_as_of(self.master, self.months).withColumn("_in_master", F.lit(True))
+        rows = self.rows().join(parent, ["period", key], "left")
+        orphan = F.col(key).isNotNull() & F.col("_in_master").isNull()
+        per_key = rows.groupBy("period", key).agg(F.count(F.lit(1)).alias("_n"), F.count_if(bad).alias("_bad"),
+                                                  F.count_if(orphan).alias("_orphans"))
+        per_rows = per_key.groupBy("period").agg(F.sum("_bad").alias("bad_rows"),
+                                                 F.count_if(F.col("_n") > 1).alias("repeated"),
+                                                 F.sum("_orphans").alias("orphans"))
+        stats = collect_period_stats(per_raw, per_rows)
+        out = []
+        for m in self.months:
+            st = stats.get(m, {})
+            lines = st.get("lines") or 0
+            failed = []
+            if not ((self.min_rows is None or lines >= self.min_rows) and (self.max_rows is None or lines <= self.max_rows)):
+                failed.append("row_count")
+            if st.get("repeated"):
+                failed.append("primary_key")
+            if st.get("bad_rows"):
+                failed.append("not_null_or_length")
+            if st.get("orphans"):
+                failed.append("foreign_key")
+            if self.kind == "account":
+                year, month = int(m[:4]), int(m[5:7])
+                if tuple(st.get(c) for c in ("min_year", "max_year", "min_month", "max_month")) != (year, year, month, month):
+                    failed.append("period_matches")
+            out.append({"period": m, "lines": lines, "failed_checks": failed, "ok": not failed})
+        return out
 
     @cached_property
     def ok_months(self) -> list[str]:
