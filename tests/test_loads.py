@@ -106,3 +106,18 @@ def test_stream_ingest_replaces_redelivered_paths_and_resumes(spark, tmp_path):
     assert first == second == want
     assert (99, "1000002") in first
     assert 12 not in {d for d, _ in first}   # the first b1 delivery was replaced by delivery 99
+
+
+def test_delivery_monitor_resumes_without_double_counting(spark, tmp_path):
+    from ledgerlake.streaming.ingest import DeliveryMonitor
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    land = make_landing(spark, month_files("202301", ["001", "007"], 10, ["1000001"])
+                        + [(90, "statements/202301/b1202301001.txt", 40, ["001\tBANCO NUMERO 001"])])
+    land.file_delivery.write.parquet(str(folder / "file_delivery.parquet"))
+    ws = new_workspace(spark, f"monitor-{uuid.uuid4().hex[:6]}")
+    DeliveryMonitor(spark, str(folder / "file_delivery.parquet"), ws).run().awaitTermination()
+    again = DeliveryMonitor(spark, str(folder / "file_delivery.parquet"), ws)
+    again.run().awaitTermination()
+    counts = {r["family"]: r["count"] for r in again.paths().groupBy("family").count().collect()}
+    assert counts == {"b1": 2, "r1": 2, "c1": 2, "c2": 2}

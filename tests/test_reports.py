@@ -46,3 +46,27 @@ def test_tolerance_rows_also_when_nothing_fails(spark):
     assert got == {"institution_month": (1, 4, True), "account_month": (1, 4, True)}
     got = {r["rule"]: r["fired"] for r in reports.dq_tolerance(land, 10, 0.5).collect()}
     assert got == {"institution_month": False, "account_month": False}
+
+
+def test_delivery_window_bounds_are_inclusive(spark):
+    import datetime as dt
+    land = make_landing(spark, [
+        (1, "statements/202301/b1202301001.txt", dt.datetime(2023, 2, 1, 0, 0, 0), ["001\tX"]),      # on the start
+        (2, "statements/202301/r1202301001.txt", dt.datetime(2023, 3, 3, 0, 0, 0), ["001\tX"]),      # on the end
+        (3, "statements/202301/c1202301001.txt", dt.datetime(2023, 1, 31, 23, 59, 59), ["001\tX"]),  # early
+        (4, "statements/202301/c2202301001.txt", dt.datetime(2023, 3, 3, 0, 0, 1), ["001\tX"]),      # late
+        (5, "catalog/ACCOUNT_CLASS_001.txt", dt.datetime(2020, 1, 1), ["1;2;3;4"]),                  # no month
+    ])
+    got = {r["delivery_id"]: r["early"] for r in reports.dq_datetime_range(land).collect()}
+    assert got == {3: True, 4: False}
+
+
+def test_late_and_resent_files(spark):
+    import datetime as dt
+    land = make_landing(spark, [
+        (1, "statements/202301/b1202301001.txt", dt.datetime(2023, 2, 21, 0, 0, 0), ["001\tX"]),
+        (2, "statements/202301/b1202301002.txt", dt.datetime(2023, 2, 21, 0, 0, 1), ["002\tX"]),
+        (3, "statements/202301/b1202301002.txt", dt.datetime(2023, 2, 25), ["002\tX"]),
+    ])
+    row = reports.late_deliveries(land).collect()[0]
+    assert (row["files"], row["on_time"], row["late"], row["resent"]) == (2, 1, 1, 1)
