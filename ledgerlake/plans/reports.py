@@ -62,20 +62,23 @@ def missing_statement_files(landing: Landing) -> DataFrame:
     return exp.unionByName(unlisted).unionByName(no_roster)
 
 
-def file_row_counts(landing: Landing) -> DataFrame:
+def file_row_counts(landing: Landing, counts: DataFrame | None = None) -> DataFrame:
     """Data lines per current statement file (0 for files without data lines)."""
-    counts = data_lines(landing).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("rows"))
+    if counts is None:
+        counts = data_lines(landing).groupBy("delivery_id").agg(F.count(F.lit(1)).alias("rows"))
     return (statement_files(landing).join(counts, "delivery_id", "left")
             .select("file_path", "delivery_id", "period", "institution_id", F.col("kind").alias("family"),
                     F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
 
 
-def dq_row_count(landing: Landing, bounds: dict | None = None) -> DataFrame:
+def dq_row_count(landing: Landing, bounds: dict | None = None, counts: DataFrame | None = None) -> DataFrame:
+    """Per expected or sent statement file of a roster institution: its data lines
+    against the family's bounds (``counts``: data lines per delivery, if known)."""
     bounds = dict(DEFAULT_FILE_BOUNDS if bounds is None else bounds)
     roster = roster_institutions(landing)
     fams = F.array(*[F.lit(f) for f in STATEMENT_FAMILIES])
     expected = roster.select("period", "institution_id", F.explode(fams).alias("family"))
-    counts = file_row_counts(landing)
+    counts = file_row_counts(landing, counts)
     sent = counts.join(roster, ["period", "institution_id"], "left_semi").select("period", "institution_id", "family")
     keys = expected.unionByName(sent).distinct()
     out = (keys.join(counts.select("period", "institution_id", "family", "rows"),
@@ -204,20 +207,40 @@ def dq_foreign_key_composite(landing: Landing, rows: DataFrame | None = None) ->
     return a.unionByName(b)
 
 
+def with_parent_flags(landing: Landing, rows: DataFrame) -> DataFrame:
+    """Ledger rows with ``_in_roster`` and ``_in_chart`` flags (null when the same
+    month's roster or chart lacks the row's institution or account)."""
+    inst, acc = composite_parents(landing)
+    return (rows.join(inst.withColumn("_in_roster", F.lit(True)), ["period", "institution_id"], "left")
+            .join(acc.withColumn("_in_chart", F.lit(True)), ["period", "account_id"], "left"))
+
+
 def dq_tolerance(landing: Landing, max_rows: int = 10, max_fraction: float = 0.01) -> DataFrame:
-    rows = union_statements(landing)
-    totals = rows.groupBy("period").agg(F.count(F.lit(1)).alias("total"))
-    fails = dq_foreign_key_composite(landing, rows).groupBy("period", "relationship").agg(
-        F.count(F.lit(1)).alias("failed"))
-    rels = F.array(F.lit("institution_month"), F.lit("account_month"))
-    grid = totals.select("period", "total", F.explode(rels).alias("rule"))
-    out = grid.join(fails.withColumnRenamed("relationship", "rule"), ["period", "rule"], "left")
-    failed = F.coalesce("failed", F.lit(0)).cast("bigint")
+    """Per month and same-month relationship: failing rows, all rows, and whether
+    the failures exceed the tolerance; one pass over the ledger rows."""
+    flagged = with_parent_flags(landing, union_statements(landing))
+    per = flagged.groupBy("period").agg(F.count(F.lit(1)).alias("total"),
+                                        F.count_if(F.col("_in_roster").isNull()).alias("_f_inst"),
+                                        F.count_if(F.col("_in_chart").isNull()).alias("_f_acc"))
+    items = F.array(F.struct(F.lit("institution_month").alias("rule"), F.col("_f_inst").alias("failed")),
+                    F.struct(F.lit("account_month").alias("rule"), F.col("_f_acc").alias("failed")))
+    out = per.select("period", "total", F.inline(items))
+    failed = F.col("failed").cast("bigint")
     return out.select("period", "rule", failed.alias("failed"), "total",
                       tolerance_fired(failed, F.col("total"), max_rows, max_fraction).alias("fired"))
 
 
-def error_detail_rows(landing: Landing) -> DataFrame:
+def ledger_key_counts(rows: DataFrame) -> DataFrame:
+    """Rows per (period, institution, account, delivery), combined map-side.
+
+    Repeated keys, monthly totals and per-file row counts are all roll-ups of
+    this one frame, so they share one read of the ledger rows.
+    """
+    return rows.groupBy("period", "institution_id", "account_id", "delivery_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def error_detail_rows(landing: Landing, rows: DataFrame | None = None,
+                      key_counts: DataFrame | None = None) -> DataFrame:
     """One row per (ledger row, failed rule) of the ledger's row rules.
 
     The rows are read once: same-month parents become flags by left joins,
@@ -225,12 +248,12 @@ def error_detail_rows(landing: Landing) -> DataFrame:
     joined back (never a window, so a key holding many rows is not sent to
     one task).
     """
-    rows = union_statements(landing).select("delivery_id", "line_no", *LEDGER_COLUMNS)
+    rows = union_statements(landing) if rows is None else rows
+    rows = rows.select("delivery_id", "line_no", *LEDGER_COLUMNS)
     keys = ["period", "institution_id", "account_id"]
-    inst, acc = composite_parents(landing)
-    flagged = (rows.join(inst.withColumn("_in_roster", F.lit(True)), ["period", "institution_id"], "left")
-               .join(acc.withColumn("_in_chart", F.lit(True)), ["period", "account_id"], "left"))
-    repeated = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    flagged = with_parent_flags(landing, rows)
+    key_counts = ledger_key_counts(rows) if key_counts is None else key_counts
+    repeated = (key_counts.groupBy(*keys).agg(F.sum("n").alias("_n")).where(F.col("_n") > 1)
                 .select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.lit(True).alias("_repeated")))
     flagged = (flagged.join(repeated, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys], "left")
                .drop(*[f"_r_{k}" for k in keys]))
@@ -261,10 +284,18 @@ for _c in LEDGER_COLUMNS:
 
 
 def dq_results(landing: Landing) -> DataFrame:
-    """Per month and rule: failing rows or files, rows or files checked, is_error."""
-    details = error_detail_rows(landing)
+    """Per month and rule: failing rows or files, rows or files checked, is_error.
+
+    The ledger rows are read twice: once for the row-level rule flags and once
+    for the key counts, from which repeated keys, monthly totals and per-file
+    row counts are all rolled up.
+    """
+    rows = union_statements(landing)
+    key_counts = ledger_key_counts(rows)
+    details = error_detail_rows(landing, rows, key_counts)
     failed = details.groupBy("period", "rule").agg(F.count(F.lit(1)).alias("failed"))
-    totals = union_statements(landing).groupBy("period").agg(F.count(F.lit(1)).alias("total"))
+    totals = key_counts.groupBy("period").agg(F.sum("n").alias("total"))
+    file_counts = key_counts.groupBy("delivery_id").agg(F.sum("n").alias("rows"))
     spark = landing.spark
     row_rules = [r for r in RULE_META if r not in ("row_count", "header_key")]
     meta = spark.createDataFrame([(r, *RULE_META[r]) for r in RULE_META],
@@ -272,7 +303,7 @@ def dq_results(landing: Landing) -> DataFrame:
     row_grid = (totals.select("period", "total", F.explode(F.array(*[F.lit(r) for r in row_rules])).alias("rule"))
                 .join(meta, "rule"))
     row_res = row_grid.join(failed, ["period", "rule"], "left")
-    rc = dq_row_count(landing)
+    rc = dq_row_count(landing, counts=file_counts)
     rc_res = rc.groupBy("period").agg(F.count_if(~F.col("passed")).alias("failed"),
                                       F.count(F.lit(1)).alias("total")).withColumn("rule", F.lit("row_count"))
     h = control_headers(landing)

@@ -26,10 +26,10 @@ LINE_TABLES = ("statement_line", "chart_line", "classification_line", "catalog_l
 # Declared schemas of the landing tables (read without inference).
 DELIVERY_SCHEMA = "delivery_id bigint, file_path string, received_at timestamp"
 LINE_SCHEMA = "line_id bigint, delivery_id bigint, line_no int, line string"
-# Frames with one row per file are broadcast to the line scans only while the
-# number of current files is at most this (checked at run time); above it
-# the joins fall back to shuffles.
-BROADCAST_FILE_LIMIT = 2_000_000
+# Frames with one row per file (about 100 bytes a row, so at most about 50 MB)
+# are broadcast to the line scans only while the number of current files is at
+# most this (checked at run time); above it the joins fall back to shuffles.
+BROADCAST_FILE_LIMIT = 500_000
 STATEMENT_FAMILIES = ("b1", "r1", "c1", "c2")
 
 # Path templates of the landing folder (exact case).  yyyymm is a month,
