@@ -127,19 +127,26 @@ def delivery_range(files: DataFrame):
     return row["lo"], row["hi"]
 
 
-def spread(df: DataFrame) -> DataFrame:
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under a path (a file or a folder), from the file system."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(jpath).getLength())
+
+
+def spread(df: DataFrame, size_bytes: int) -> DataFrame:
     """Spread a narrow scan over the session's cores.
 
     A line table stored as a few large row groups would be parsed by a few
-    tasks only.  When the scan is larger than ``SPREAD_MIN_BYTES`` but has
-    fewer partitions than the default parallelism, rows are redistributed
-    round-robin; a table of many files (the normal case at scale) and a small
-    table are left as they are, with no shuffle.  Both tests use planning
-    information only (file sizes and splits), never a job.
+    tasks only.  When the table is larger than ``SPREAD_MIN_BYTES`` but its
+    scan has fewer partitions than the default parallelism, rows are
+    redistributed round-robin; a table of many files (the normal case at
+    scale) and a small table are left as they are, with no shuffle.  Both
+    tests use file sizes and splits only, never a job.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < target:
+    if size_bytes >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 
@@ -160,7 +167,8 @@ class Landing:
         folder = folder.rstrip("/")
         frames = {"file_delivery": spark.read.schema(DELIVERY_SCHEMA).parquet(f"{folder}/file_delivery.parquet")}
         for name in LINE_TABLES:
-            frames[name] = spread(spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/{name}.parquet"))
+            path = f"{folder}/{name}.parquet"
+            frames[name] = spread(spark.read.schema(LINE_SCHEMA).parquet(path), stored_bytes(spark, path))
         return cls(**frames)
 
     @property
