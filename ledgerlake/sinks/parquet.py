@@ -74,9 +74,21 @@ def replace_partitions(df: DataFrame, path: str, partition_by, allow_empty: bool
 
 
 def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Register a Parquet folder under a table name in the session catalog."""
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{path}'")
+    """Register a Parquet folder as an external table named ``name``.
+
+    A new name gets a table over the folder; an existing external table is
+    pointed at the folder (catalog metadata only, no data is touched).  A
+    managed table of that name is never replaced, since that would delete
+    its data.
+    """
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE `{name}` USING parquet LOCATION '{path}'")
+        return
+    table = spark.catalog.getTable(name)
+    if (table.tableType or "").upper() != "EXTERNAL":
+        raise ValueError(f"table {name} exists and is not an external table; not replacing it")
+    spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE `{name}`")
 
 
 def publish_master(new: DataFrame, path: str, schema, backup_root: str | None = None,

@@ -121,3 +121,16 @@ def test_delivery_monitor_resumes_without_double_counting(spark, tmp_path):
     again.run().awaitTermination()
     counts = {r["family"]: r["count"] for r in again.paths().groupBy("family").count().collect()}
     assert counts == {"b1": 2, "r1": 2, "c1": 2, "c2": 2}
+
+
+def test_register_table_points_an_existing_table_at_the_new_folder(spark):
+    from ledgerlake.sinks.parquet import register_table, write_table
+    ws = new_workspace(spark, "named")
+    first, second = f"{ws}/v1", f"{ws}/v2"
+    write_table(spark.createDataFrame([("001", "BANCO UNO")], "institution_id string, name string"), first, num_files=1)
+    write_table(spark.createDataFrame([("007", "BANCO SIETE")], "institution_id string, name string"), second, num_files=1)
+    name = f"inst_{uuid.uuid4().hex[:6]}"
+    register_table(spark, name, first)
+    register_table(spark, name, second)
+    assert [tuple(r) for r in spark.table(name).collect()] == [("007", "BANCO SIETE")]
+    assert [tuple(r) for r in spark.read.parquet(first).collect()] == [("001", "BANCO UNO")]
