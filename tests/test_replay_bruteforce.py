@@ -72,3 +72,42 @@ def test_replay_equals_month_loop(spark, data_dir, name, scale):
             assert got[k]["name_old"] == w["name_old"]
         if "name_changed_at" in spec.tracking_columns():
             assert got[k]["name_changed_at"] == w["changed_at"]
+
+
+def test_classification_equals_version_loop(spark, data_dir):
+    from ledgerlake.plans.classification import Classification
+    land = Landing.read(spark, f"{data_dir}/sf0.01")
+    accounts = MasterReplay(land, SPECS["account"].with_bounds(1, 100_000))
+    products, lines = MasterReplay(land, SPECS["product"]), MasterReplay(land, SPECS["business_line"])
+    c = Classification(land, products=products, business_lines=lines, accounts=accounts)
+    known_products = {r["product_id"] for r in products.final().collect()}
+    known_lines = {r["business_line_id"] for r in lines.final().collect()}
+    known_accounts = {r["account_id"] for r in accounts.final().collect()}
+    feed = sorted((r.asDict() for r in c.feed.collect()), key=lambda r: (r["version"], r["line_no"]))
+    state = {a: {"product_id": None, "business_line_id": None, "concept": None, "concept_old": None,
+                 "changed": False} for a in known_accounts}
+    for version in sorted({r["version"] for r in feed}):
+        rows = [r for r in feed if r["version"] == version]
+        if not 1 <= len(rows) <= 1000:
+            continue
+        if any(r["product_id"] is not None and r["product_id"] not in known_products for r in rows):
+            continue
+        accepted = [r for r in rows if r["business_line_id"] is None or r["business_line_id"] in known_lines]
+        ids = [r["account_id"] for r in accepted]
+        if len(set(ids)) != len(ids):
+            continue
+        for r in accepted:
+            if r["account_id"] not in state:
+                continue
+            s = state[r["account_id"]]
+            if s["concept"] != r["concept"]:
+                s["concept_old"], s["changed"] = s["concept"], True
+            s.update(product_id=r["product_id"], business_line_id=r["business_line_id"], concept=r["concept"])
+    got = {r["account_id"]: r for r in c.master().collect()}
+    assert set(got) == known_accounts
+    assert any(s["concept"] is not None for s in state.values())
+    for a, s in state.items():
+        g = got[a]
+        assert (g["product_id"], g["business_line_id"], g["concept"]) == (s["product_id"], s["business_line_id"], s["concept"])
+        assert g["concept_old"] == s["concept_old"]
+        assert (g["concept_changed_at"] is not None) == s["changed"]
