@@ -37,11 +37,18 @@ def resume_backfill(spark: SparkSession, folder: str, first: str | None = None,
                     stop_after: str | None = None) -> DataFrame:
     """A backfill stopped after month X and started again equals one uninterrupted run."""
     land = landing(spark, folder)
-    path = f"{new_workspace(spark, 'resume_backfill')}/ledger_month"
+    ws = new_workspace(spark, "resume_backfill")
+    path = f"{ws}/ledger_month"
     months = land.months
     stop_after = stop_after or (first or (months[0] if months else None))
     ledger_plan.backfill(land, first, count, table_path=path, stop_after=stop_after)
-    ledger_plan.backfill(land, first, count, table_path=path)
+    # The restart finds the months the stopped run wrote; it replaces their
+    # partitions (never appends), so the table equals one uninterrupted run.
+    already = ledger_plan.written_months(spark, path)
+    job, written = ledger_plan.backfill(land, first, count, table_path=path)
+    rows = [(m, m in already, m in written) for m in job.months]
+    spark.createDataFrame(rows, "period string, written_before_restart boolean, written_by_restart boolean") \
+        .write.mode("overwrite").parquet(f"{ws}/restart_status")
     return read_table(spark, path, LEDGER_MONTH.schema).select(
         "period", "institution_id", "account_id", "origin", "amount")
 

@@ -37,10 +37,13 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str, periods=None,
                partition_filter=None) -> DataFrame:
-    """Read a table with its declared schema; ``periods`` prunes period partitions."""
+    """Read a table with its declared schema and column order (partition columns
+    would otherwise come last); ``periods`` prunes period partitions."""
     if not _path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    df = (spark.read.schema(declared).option("basePath", path).parquet(path)
+          .select(*[f"`{n}`" for n in declared.fieldNames()]))
     if periods is not None:
         df = df.where(F.col("period").isin(list(periods)))
     if partition_filter is not None:

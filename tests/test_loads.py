@@ -134,3 +134,33 @@ def test_register_table_points_an_existing_table_at_the_new_folder(spark):
     register_table(spark, name, second)
     assert [tuple(r) for r in spark.table(name).collect()] == [("007", "BANCO SIETE")]
     assert [tuple(r) for r in spark.read.parquet(first).collect()] == [("001", "BANCO UNO")]
+
+
+def test_backfill_stops_at_first_failure_and_restart_equals_one_run(spark):
+    from ledgerlake.plans.ledger import backfill, written_months
+    accounts = ["1000001", "4000001", "8000001", "9000001"]
+    files = (month_files("202301", ["001", "007"], 100, accounts) + month_files("202302", ["001", "007"], 200, accounts)
+             + month_files("202303", ["001"], 300, accounts) + month_files("202304", ["001", "007"], 400, accounts))
+    files = [f for f in files if f[1] != "statements/202303/r1202303001.txt"]   # March lacks a file: it fails
+    land = make_landing(spark, files)
+    months = ["2023-01-01", "2023-02-01", "2023-03-01", "2023-04-01"]
+    bounds = {"b1": (1, 10), "r1": (1, 10), "c1": (1, 10), "c2": (1, 10)}
+
+    def kw():
+        inst = MasterReplay(land, INSTITUTION.with_bounds(1, 100), months)
+        acc = MasterReplay(land, ACCOUNT.with_bounds(1, 1000), months)
+        return {"file_bounds": bounds, "institutions_month": SnapshotLoad(land, "institution", months, 1, 100, inst),
+                "accounts_month": SnapshotLoad(land, "account", months, 1, 1000, acc)}
+
+    ws = new_workspace(spark, "backfill")
+    whole, interrupted = f"{ws}/whole", f"{ws}/interrupted"
+    job, written = backfill(land, "2023-01-01", 4, table_path=whole, **kw())
+    assert job.first_failure == "2023-03-01" and written == ["2023-01-01", "2023-02-01"]
+    backfill(land, "2023-01-01", 4, table_path=interrupted, stop_after="2023-01-01", **kw())
+    assert written_months(spark, interrupted) == ["2023-01-01"]
+    backfill(land, "2023-01-01", 4, table_path=interrupted, **kw())
+    a = sorted(tuple(r) for r in read_table(spark, whole, LEDGER_MONTH.schema).collect())
+    b = sorted(tuple(r) for r in read_table(spark, interrupted, LEDGER_MONTH.schema).collect())
+    assert a == b and len(a) == 16
+    assert len({(r[0], r[1], r[2]) for r in b}) == len(b)   # no key written twice
+    assert read_table(spark, whole, LEDGER_MONTH.schema).columns == LEDGER_MONTH.names
