@@ -4,7 +4,7 @@ A month is loaded only when every check passes for the whole month; then
 its rows replace the month's (period, institution) partitions.  Checks of
 all months are grouped by period in one pass, so a backfill of K months
 reads the statement lines once instead of K times, and only the per-month
-verdicts reach the driver.
+outcomes reach the driver.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ ends the sequence.  Instead of one Spark job per month, the whole history is
 computed in one pass:
 
 * the checks of every month are one grouped aggregation; only the per-month
-  verdicts (one row per calendar month) reach the driver, to find the first
+  outcomes (one row per calendar month) reach the driver, to find the first
   failing month;
 * the master after the last good month is one aggregation per key over the
   months in which the key was delivered, with change flags from a ``lag``
@@ -130,7 +130,7 @@ def month_stats(feed: DataFrame, spec: MasterSpec, months: list[str]) -> DataFra
     return k.groupBy("period").agg(*per_month)
 
 
-def month_verdicts(stats_rows, spec: MasterSpec, months: list[str]) -> list[dict]:
+def month_outcomes(stats_rows, spec: MasterSpec, months: list[str]) -> list[dict]:
     """Per calendar month: rows, failed checks, warnings and ok (months without a
     file have 0 rows and fail their row-count check)."""
     by_month = {r["period"]: r for r in stats_rows}
@@ -156,10 +156,10 @@ def month_verdicts(stats_rows, spec: MasterSpec, months: list[str]) -> list[dict
 
 
 def month_checks(feed: DataFrame, spec: MasterSpec, months: list[str]) -> list[dict]:
-    """Verdicts of ``months`` from one query; only per-month rows reach the driver."""
+    """Outcomes of ``months`` from one query; only per-month rows reach the driver."""
     if not months:
         return []
-    return month_verdicts(month_stats(feed, spec, months).collect(), spec, months)
+    return month_outcomes(month_stats(feed, spec, months).collect(), spec, months)
 
 
 class MasterReplay:
@@ -176,7 +176,7 @@ class MasterReplay:
 
     @cached_property
     def status_rows(self) -> list:
-        """Per-month verdicts (bounded by the calendar) collected once."""
+        """Per-month outcomes (bounded by the calendar) collected once."""
         return month_checks(self.feed, self.spec, self.months)
 
     def status(self) -> DataFrame:
