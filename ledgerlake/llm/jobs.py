@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import simhash
+from ledgerlake.llm import lines, mixing, simhash
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,3 +17,15 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.simhash_groups(spark.read.parquet(f"{folder}/documents.parquet"), shingle=4, max_bits=4)
     return groups.select(F.col("id").alias("doc_id"),
                          F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight 5, 2, 1 takes."""
+    return mixing.mix_sources(spark.read.parquet(f"{folder}/documents.parquet")).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document line that repeats an earlier line, at most one word changed, and where that stands."""
+    return lines.repeated_lines(spark.read.parquet(f"{folder}/documents.parquet")).select(
+        F.col("id").alias("doc_id"), "line_no", F.col("first_id").alias("first_doc_id"), "first_line_no")
