@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import lines, mixing, simhash
+from ledgerlake.llm import decontamination, lines, mixing, simhash
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,3 +29,12 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document line that repeats an earlier line, at most one word changed, and where that stands."""
     return lines.repeated_lines(spark.read.parquet(f"{folder}/documents.parquet")).select(
         F.col("id").alias("doc_id"), "line_no", F.col("first_id").alias("first_doc_id"), "first_line_no")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat ten consecutive words of a benchmark item, and of which items."""
+    found = decontamination.contamination(spark.read.parquet(f"{folder}/documents.parquet"),
+                                          spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
