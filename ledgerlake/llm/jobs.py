@@ -9,7 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, lines, mixing, simhash
+from ledgerlake.llm import decontamination, language_id, lines, mixing, simhash, url_rules, vectors, warc
+from ledgerlake.session import new_workspace
+
+#: Hosts with path beginnings that pages may or may not come from: (host, path, allowed).
+PAGE_RULES = [("org", "/", True), ("example.org", "/es/", False), ("example.org", "/en/1", False),
+              ("com", "/fr/", True), ("com", "/de/", False)]
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +43,34 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the labelled documents."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.fit_language_model(docs.filter(~held_out))
+    return language_id.predicted(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language.name").alias("lang_pred"),
+        F.col("language.score").alias("score"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to a content-addressed WARC archive and read back from it."""
+    archive = new_workspace(spark, "warc")
+    warc.write_archive(spark.read.parquet(f"{folder}/pages.parquet"), archive)
+    return warc.read_archive(spark, archive).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the rules for pages allow or block each page's address."""
+    return url_rules.judge_urls(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url"), PAGE_RULES).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links to vectors with cosine 0.9 or more, and its group."""
+    groups = vectors.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), least_cosine=0.9)
+    return groups.select(F.col("id").alias("vec_id"), "n_links", "component_id",
+                         (F.col("id") == F.col("component_id")).alias("kept"))
