@@ -18,16 +18,17 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 2000
 
 
-def units(members: DataFrame, bucket: str, member: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def units(members: DataFrame, bucket: str, member: str, block_rows: int = BLOCK_ROWS,
+          keep_single: bool = False) -> DataFrame:
     """Rows of ``members`` dealt to units, with columns ``unit`` and ``own``.
 
-    Buckets with one member go.  A unit holds one block of a bucket, to be
+    Buckets with one member go unless ``keep_single``.  A unit holds one block of a bucket, to be
     compared with itself (all rows ``own``), or two blocks to be compared with
     each other (``own`` marks the first), so each pair of members meets in
     exactly one unit.  The result is partitioned by unit and sorted, own rows
     first.
     """
-    sizes = members.groupBy(bucket).agg(F.count("*").alias("_n")).filter("_n > 1")
+    sizes = members.groupBy(bucket).agg(F.count("*").alias("_n")).filter(F.col("_n") > (0 if keep_single else 1))
     # Block x meets itself in unit (x, x), and each later block y in unit (x, y).
     blocks = F.ceil(F.col("_n") / block_rows).cast("int")
     units_of = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda x: F.struct(

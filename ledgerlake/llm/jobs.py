@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, language_id, lines, mixing, simhash, url_rules, vectors, warc
+from ledgerlake.llm import decontamination, language_id, lines, mixing, passages, simhash, url_rules, vectors, warc
 from ledgerlake.session import new_workspace
 
 #: Hosts with path beginnings that pages may or may not come from: (host, path, allowed).
@@ -74,3 +74,9 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     groups = vectors.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), least_cosine=0.9)
     return groups.select(F.col("id").alias("vec_id"), "n_links", "component_id",
                          (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that each document shares with other documents."""
+    return passages.shared_passages(spark.read.parquet(f"{folder}/documents.parquet"), min_words=50).withColumnRenamed(
+        "id", "doc_id")
