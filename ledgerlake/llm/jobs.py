@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, language_id, lines, mixing, passages, simhash, url_rules, vectors, warc
+from ledgerlake.llm import decontamination, language_id, lines, mixing, passages, simhash, text_model, url_rules, vectors, warc
 from ledgerlake.session import new_workspace
 
 #: Hosts with path beginnings that pages may or may not come from: (host, path, allowed).
@@ -80,3 +80,11 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of fifty words or more that each document shares with other documents."""
     return passages.shared_passages(spark.read.parquet(f"{folder}/documents.parquet"), min_words=50).withColumnRenamed(
         "id", "doc_id")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of each document's text under a model of six sevenths of the documents."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    scores = text_model.score_texts(docs, ~F.expr("crc32(string(doc_id)) % 7 = 2"))
+    return scores.select(F.col("id").alias("doc_id"), F.expr("crc32(string(id)) % 7 = 2").alias("held_out"), "n_tokens",
+                         "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
