@@ -38,19 +38,19 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     A null payload counts as an empty one.
     """
     payload = F.encode(F.coalesce(F.col(payload_col).cast("string"), F.lit("")), "UTF-8")
-    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"),
-                        payload.alias("payload"))
-    digests = rows.select("id", "url", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").alias("size"))
-    first = digests.groupBy("digest").agg(F.min("id").alias("first"))
-    kind = F.when((F.col("size") < REVISIT_BYTES) | F.col("id").eqNullSafe(F.col("first")), "response").otherwise("revisit")
+    # Rows without an id come last among equals.
+    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("key"),
+                        F.col(url_col).cast("string").alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
+    digests = rows.select("id", "key", "url", "digest", F.octet_length("payload").alias("size"))
+    first = digests.groupBy("digest").agg(F.min("key").alias("first"))
+    kind = F.when((F.col("size") < REVISIT_BYTES) | (F.col("key") == F.col("first")), "response").otherwise("revisit")
     (digests.join(first, "digest")
      .select("digest", _header(kind, F.col("id"), F.col("first"), F.col("url"), F.col("digest"), F.col("size")).alias("header"))
      .write.parquet(f"{folder}/records"))
-    # Payloads meet the ids that stand for them, not each other, so a payload
-    # that many pages share is no more work than others.
-    (rows.join(first.select(F.col("first").alias("_first")), F.col("id").eqNullSafe(F.col("_first")), "left_semi")
-     .select(F.sha2("payload", 256).alias("digest"), "payload").dropDuplicates(["digest"])
-     .write.parquet(f"{folder}/payloads"))
+    # Payloads meet the rows that stand for them by key, not each other, so one
+    # that many pages share is no more work than others, and each moves once.
+    (rows.select("key", "digest", "payload").join(first.select(F.col("first").alias("key"), "digest"), ["key", "digest"], "left_semi")
+     .dropDuplicates(["key", "digest"]).select("digest", "payload").write.parquet(f"{folder}/payloads"))
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
