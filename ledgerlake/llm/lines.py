@@ -18,19 +18,25 @@ from ledgerlake.session import shared_root
 EDIT_WORDS = 5
 
 
-def _part_keys(words: Column, n: Column, edit_words: int) -> Column:
-    """Hashes of both halves of a line.
+#: What a line that shares a half with another text has to look for: a partner
+#: of the same length, one word shorter or one word longer, and in which half.
+CHANGED_LATE, CHANGED_EARLY, MISSING_LATE, MISSING_EARLY, ITSELF = 1, 2, 4, 8, 16
+
+
+def _halves(words: Column, n: Column, edit_words: int) -> Column:
+    """Hashes of both halves of a line, with what to look for where they are shared.
 
     If one word differs, one half is untouched.  For a pair of unequal lengths
     the halves are those of the shorter line, so each line has the halves for
     its own length and for one word less.
     """
-    keys = []
-    for m in (n, n - 1):
+    halves = []
+    for longer, m in ((False, n), (True, n - 1)):
         half = F.floor(m / 2).cast("int")
-        keys += [F.when(m >= edit_words, F.xxhash64(m, F.lit("head"), F.slice(words, F.lit(1), half))),
-                 F.when(m >= edit_words, F.xxhash64(m, F.lit("tail"), F.slice(words, n - (m - half) + 1, m - half)))]
-    return F.array_compact(F.array(*keys))
+        for late, part in ((True, F.slice(words, F.lit(1), half)), (False, F.slice(words, n - (m - half) + 1, m - half))):
+            halves.append(F.when(m >= edit_words, F.struct(
+                F.xxhash64(m, F.lit(late), part).alias("part"), F.lit(longer).alias("longer"), F.lit(late).alias("late"))))
+    return F.array_compact(F.array(*halves))
 
 
 def _one_word_apart(a: Column, b: Column) -> Column:
@@ -46,7 +52,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    edit_words: int = EDIT_WORDS) -> DataFrame:
     """(id, line_no, first_id, first_line_no) for each line that repeats an earlier one.
 
-    Lines are compared by their words; lines without words never repeat.  A
+    Lines are compared by their words, which stand between single spaces, and
+    blanks around a line don't count; lines without words never repeat.  A
     line repeats an earlier one (by id, then line number, from 0) if it is
     equal or, where both have ``edit_words`` words or more, differs in one word
     that was changed, added or left out.  ``first_id`` and ``first_line_no``
@@ -54,32 +61,40 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     no lines here.
     """
     shared_root(docs.sparkSession)
-    words = F.regexp_extract_all("line", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
-    all_lines = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-                 .filter("id IS NOT NULL")
-                 .select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-                 .withColumn("words", words).filter("size(words) > 0"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).filter(
+        "id IS NOT NULL")
+    words_of = lambda line: F.split(F.btrim(line, F.lit(" \t\r")), " ")
     place = F.struct("id", "line_no")
     n = F.size("words")
-    lines = all_lines.select(
-        "id", "line_no", F.xxhash64("words").alias("h"), F.xxhash64(F.lit(1), "words").alias("g"),
-        _part_keys(F.col("words"), n, edit_words).alias("parts")).checkpoint()
+    lines = (rows.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+             .select("id", "line_no", words_of(F.col("line")).alias("words")).filter("words[0] != ''")
+             .select("id", "line_no", F.xxhash64("words").alias("h"), F.xxhash64(F.lit(1), "words").alias("g"),
+                     _halves(F.col("words"), n, edit_words).alias("halves")).checkpoint())
     texts = lines.groupBy("h", "g").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
 
-    # Lines that share a half with another text; no others can be one word apart.
+    # Only lines that share a half with another text can be one word apart.
     halves = (lines.join(texts.select("h", "g", "first"), ["h", "g"]).filter(place == F.col("first"))
-              .select("id", "line_no", F.explode("parts").alias("part")))
-    shared = halves.groupBy("part").agg(F.count("*").alias("n")).filter("n > 1")
-    maybe = halves.join(shared, "part", "left_semi").select("id", "line_no").distinct()
-    near = (all_lines.join(maybe, ["id", "line_no"], "left_semi")
-            .select("id", "line_no", "words", n.alias("n")).checkpoint())
+              .select("id", "line_no", F.inline("halves")))
+    shared = (halves.groupBy("part").agg(F.count(F.when(~F.col("longer"), 1)).alias("own"),
+                                         F.count(F.when(F.col("longer"), 1)).alias("longer_ones"))
+              .filter("own > 1 OR own = 1 AND longer_ones > 0"))
+    look = (F.when(F.col("longer"), F.when(F.col("late"), MISSING_LATE).otherwise(MISSING_EARLY))
+            .otherwise(F.when(F.col("own") > 1, F.when(F.col("late"), CHANGED_LATE).otherwise(CHANGED_EARLY)).otherwise(0)
+                       .bitwiseOR(F.when(F.col("longer_ones") > 0, ITSELF).otherwise(0))))
+    maybe = (halves.join(shared, "part").withColumn("look", look).groupBy("id", "line_no")
+             .agg(F.bit_or("look").alias("look")))
+    wanted = maybe.groupBy("id").agg(F.collect_list(F.struct("line_no", "look")).alias("wanted"))
+    picked = F.transform(F.array(F.split("text", "\n")), lambda split: F.transform("wanted", lambda w: F.struct(
+        w["line_no"].alias("line_no"), w["look"].alias("look"), words_of(F.get(split, w["line_no"])).alias("words"))))
+    near = (rows.join(wanted, "id").select("id", F.inline(picked[0])).dropDuplicates(["id", "line_no"])
+            .withColumn("n", n).checkpoint())
 
     # Hash each word with its place, and with the place before it for what
     # follows a missing word: combining them by exclusive or gives the hash of
     # any variant from sums up to its word.
     line = W.partitionBy("id", "line_no")
     upto = line.orderBy("pos").rowsBetween(W.unboundedPreceding, 0)
-    hashed = (near.select("id", "line_no", "n", F.posexplode("words").alias("pos", "word"))
+    hashed = (near.select("id", "line_no", "n", "look", F.posexplode("words").alias("pos", "word"))
               .withColumn("here", F.xxhash64("word", "pos")).withColumn("moved", F.xxhash64("word", F.col("pos") - 1))
               .withColumn("whole", F.expr("bit_xor(here)").over(line))
               .withColumn("rest", F.expr("bit_xor(moved)").over(line).bitwiseXOR(F.expr("bit_xor(moved)").over(upto)))
@@ -89,9 +104,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     missing = F.struct(F.xxhash64(F.lit("missing"), F.col("n") - 1, F.col("begin").bitwiseXOR(F.col("rest"))).alias("variant"),
                        F.lit(1).alias("side"))
     itself = F.struct(F.xxhash64(F.lit("missing"), "n", "whole").alias("variant"), F.lit(2).alias("side"))
-    variants = (hashed.select("id", "line_no", F.explode(
-        F.when(F.col("pos") == 0, F.array(changed, missing, itself)).otherwise(F.array(changed, missing))).alias("v"))
-        .select("id", "line_no", "v.variant", "v.side"))
+    looks = lambda what: F.col("look").bitwiseAND(F.lit(what)) > 0
+    middle, middle_less = F.floor(F.col("n") / 2), F.floor((F.col("n") - 1) / 2)
+    emitted = F.array(
+        F.when(F.when(F.col("pos") >= middle, looks(CHANGED_LATE)).otherwise(looks(CHANGED_EARLY)), changed),
+        F.when((F.col("pos") >= middle_less) & looks(MISSING_LATE) | (F.col("pos") <= middle_less) & looks(MISSING_EARLY), missing),
+        F.when((F.col("pos") == 0) & looks(ITSELF), itself))
+    variants = hashed.select("id", "line_no", F.inline(F.array_compact(emitted)))
     # Lines that share a changed word's place are all one word apart, so the
     # earliest stands for them all; a line with a word missing meets the line
     # that lacks it.
