@@ -48,10 +48,10 @@ class WaveletMatrix:
 
 
 class FMIndex:
-    """Index of ``text``, numbers from 1 up; 0 may separate parts and ends the text."""
+    """Index of ``text``, numbers from 1 up; 0 may separate parts."""
 
     def __init__(self, text: np.ndarray):
-        text = np.append(text, 0)
+        text = np.append(text + 1, 0)  # the end must be unlike all else, or walks past it go astray
         places = suffix_array(text)
         self.last = text[places - 1]  # the symbol before each sorted suffix
         self.before = np.concatenate([[0], np.cumsum(np.bincount(text))])
@@ -68,6 +68,7 @@ class FMIndex:
         """
         low = np.zeros(len(phrases), np.int64)
         high = np.full(len(phrases), len(self.last), np.int64)
+        phrases = np.where(phrases > 0, phrases + 1, 0)
         phrases = np.where(phrases < len(self.before) - 1, phrases, -1)  # symbols that the text lacks
         high[(phrases < 0).any(axis=1)] = 0
         for column in range(phrases.shape[1])[::-1]:
