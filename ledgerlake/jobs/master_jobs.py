@@ -107,7 +107,7 @@ def classify_accounts(spark: SparkSession, folder: str) -> DataFrame:
     c.missing_accounts().select("version", "delivery_id", "line_no", "account_id") \
         .write.mode("overwrite").parquet(f"{ws}/unknown_accounts")
     master = c.master()
-    write_table(master, f"{ws}/account", num_files=1)
+    write_table(master, f"{ws}/account")
     out = spark.read.parquet(f"{ws}/account")
     return out.select("account_id", "business_line_id", "product_id", "concept", "concept_old",
                       "concept_changed_at")

@@ -41,7 +41,7 @@ def profile_table(df: DataFrame, columns=None, group_cols=()) -> DataFrame:
 
 
 def profile_approx(df: DataFrame, group_cols, distinct_col: str, amount_col: str,
-                   rsd: float = 0.02, accuracy: int = 10_000) -> DataFrame:
+                   rsd: float = 0.01, accuracy: int = 10_000) -> DataFrame:
     """Exact row and null counts; approximate distinct count (HyperLogLog++,
     relative error ``rsd``) and 0.5 / 0.99 quantiles (Greenwald-Khanna with
     rank error 1 / ``accuracy``) per group, all mergeable partial aggregates."""

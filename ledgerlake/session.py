@@ -51,6 +51,8 @@ def shared_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         configured = tempfile.mkdtemp(prefix="ledgerlake-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

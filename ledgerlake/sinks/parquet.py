@@ -99,21 +99,20 @@ def publish_master(new: DataFrame, path: str, schema, backup_root: str | None =
     """Replace a master table, backing up the previous contents under ``run_id``.
 
     Order: stage the new contents, back up the current table, publish from
-    the stage.  If anything fails before publishing, the table is unchanged.
+    the stage.  If anything fails before publishing, the table is unchanged; if
+    publishing fails, the new contents are still in the staging folder.
     """
     spark = new.sparkSession
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:8]}"
     new.write.mode("overwrite").parquet(staging)
-    try:
-        if backup_root is not None:
-            current = read_table(spark, path, schema)
-            backup = current.withColumn("run_id", F.lit(run_id))
-            (backup.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("run_id").parquet(backup_root))
-        staged = spark.read.schema(schema).parquet(staging)
-        write_table(staged, path, num_files=num_files)
-    finally:
-        _delete_own(spark, staging)
+    if backup_root is not None:
+        current = read_table(spark, path, schema)
+        backup = current.withColumn("run_id", F.lit(run_id))
+        (backup.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id").parquet(backup_root))
+    staged = spark.read.schema(schema).parquet(staging)
+    write_table(staged, path, num_files=num_files)
+    _delete_own(spark, staging)
 
 
 def count_files(spark: SparkSession, path: str) -> int:

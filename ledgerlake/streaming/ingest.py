@@ -102,7 +102,6 @@ class LedgerIngest:
         if out.limit(1).count():
             (out.repartition(*LEDGER_PARTITIONS).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(*LEDGER_PARTITIONS).parquet(self.ledger_path))
-        spark.catalog.clearCache()
 
     def run(self, available_now: bool = True):
         q = (self.input_stream().writeStream.foreachBatch(self.process_batch)
