@@ -172,7 +172,10 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     columns = ["unit", "own", "gram", "kind", "around", "low", "high"]
     compared = units(kinds, "gram", "kind", keep_single=True).select(*columns).mapInArrow(
         compare, "kind long, left int, right int")
-    spans = (found.select("id", "pos", "kind").join(compared, "kind")
+    # One match for each kind, the longest, however many units compared it.
+    longest = (compared.groupBy("kind").agg(F.max(F.struct((F.col("left") + F.col("right")).alias("n"), "left", "right")).alias("m"))
+               .select("kind", "m.left", "m.right"))
+    spans = (found.select("id", "pos", "kind").join(longest, "kind")
              .groupBy("id").agg(F.collect_set(F.struct((F.col("pos") - F.col("left")).alias("begin"),
                                                        (F.col("pos") + F.col("right")).alias("end"))).alias("spans"))
              .withColumn("spans", merged(F.col("spans"))))
