@@ -179,7 +179,7 @@ def has_letter(text: Column) -> Column:
 
 
 def in_a_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  least_score: float = 0.5) -> DataFrame:
+                  least_score: float = 0.3) -> DataFrame:
     """The rows of ``docs`` whose text is in one of the languages that the labelled rows have.
 
     Rows go if their text is null, has no letter, or fits no language with a
