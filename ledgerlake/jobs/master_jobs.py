@@ -30,7 +30,8 @@ def write_master_history(rep: MasterReplay, workspace: str) -> DataFrame:
 
     Backups go to ``backup/run_id=<month>`` in one partitioned write, then the
     master table is written; the returned frame is the table read back with
-    its declared schema.
+    its declared schema.  Month outcomes and excluded rows go to side tables.
+    A master whose feed has an upper bound fits one file.
     """
     spark = rep.landing.spark
     contract = CONTRACT_OF[rep.spec.name]
@@ -38,9 +39,12 @@ def write_master_history(rep: MasterReplay, workspace: str) -> DataFrame:
     backups = rep.backups()
     if rep.ok_months:
         cols = [c for c in contract.names if c in backups.columns]
-        (backups.select("run_id", *cols).repartition("run_id").write.mode("overwrite")
+        (backups.select("run_id", *cols).hint("rebalance", "run_id").write.mode("overwrite")
          .partitionBy("run_id").parquet(f"{workspace}/backup/{rep.spec.name}"))
-    write_table(rep.final().select(*contract.names), table, num_files=1)
+    rep.status().write.parquet(f"{workspace}/month_status/{rep.spec.name}")
+    if rep.spec.excluding_rules():
+        rep.excluded().write.parquet(f"{workspace}/excluded_rows/{rep.spec.name}")
+    write_table(rep.final().select(*contract.names), table, num_files=1 if rep.spec.max_rows else None)
     return read_table(spark, table, contract.schema)
 
 
@@ -71,16 +75,29 @@ def load_institutions(spark: SparkSession, folder: str) -> DataFrame:
     return _load_master(spark, folder, "institution")
 
 
-def load_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Account master after every month's chart; names tracked, classification untouched."""
-    return _load_master(spark, folder, "account")
+def _account_replay(land, min_rows: int | None, max_rows: int | None, strict: bool) -> MasterReplay:
+    spec = SPECS["account"].with_bounds(min_rows, max_rows)
+    return MasterReplay(land, spec.strict() if strict else spec)
 
 
-def _load_snapshot(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    land = landing(spark, folder)
-    job = SnapshotLoad(land, kind)
-    contract = contracts.INSTITUTION_MONTH if kind == "institution" else contracts.ACCOUNT_MONTH
-    path = f"{new_workspace(spark, contract.name)}/{contract.name}"
+def load_accounts(spark: SparkSession, folder: str, min_rows: int | None = 1, max_rows: int | None = None,
+                  strict: bool = False) -> DataFrame:
+    """Account master after every month's chart; names tracked, classification untouched.
+
+    A month's chart needs ``min_rows`` to ``max_rows`` lines (None: no bound).  Rows with bad or
+    repeated codes or bad names are left out and saved; with ``strict`` they fail their month.
+    """
+    rep = _account_replay(landing(spark, folder), min_rows, max_rows, strict)
+    return write_master_history(rep, new_workspace(spark, "load_accounts"))
+
+
+def _write_snapshot(job: SnapshotLoad) -> DataFrame:
+    spark = job.landing.spark
+    contract = contracts.INSTITUTION_MONTH if job.kind == "institution" else contracts.ACCOUNT_MONTH
+    ws = new_workspace(spark, contract.name)
+    path = f"{ws}/{contract.name}"
+    if job.spec.excluding_rules():
+        job.excluded().write.parquet(f"{ws}/excluded_rows")
     if job.ok_months:
         replace_partitions(job.snapshot().select(*contract.names), path, list(contract.partition_by))
     return read_table(spark, path, contract.schema)
@@ -88,21 +105,29 @@ def _load_snapshot(spark: SparkSession, folder: str, kind: str) -> DataFrame:
 
 def load_institutions_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly institution snapshots of every month with a roster, checked against the master."""
-    return _load_snapshot(spark, folder, "institution")
+    return _write_snapshot(SnapshotLoad(landing(spark, folder), "institution"))
 
 
-def load_accounts_month(spark: SparkSession, folder: str) -> DataFrame:
-    """De-duplicated monthly chart snapshots checked against the account master."""
-    return _load_snapshot(spark, folder, "account")
+def load_accounts_month(spark: SparkSession, folder: str, months: list[str] | None = None,
+                        min_rows: int | None = 1, max_rows: int | None = None, strict: bool = False) -> DataFrame:
+    """De-duplicated monthly chart snapshots checked against the account master.
 
+    ``months`` defaults to every month with a chart; the other settings are those of ``load_accounts``.
+    """
+    land = landing(spark, folder)
+    return _write_snapshot(SnapshotLoad(land, "account", months, _account_replay(land, min_rows, max_rows, strict)))
+
+
+def classify_accounts(spark: SparkSession, folder: str, versions=None, min_lines: int | None = 1,
+                      max_lines: int | None = None) -> DataFrame:
+    """Account master after every month and every classification version (or only ``versions``).
 
-def classify_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Account master after every month and every classification version."""
+    A version needs ``min_lines`` to ``max_lines`` lines (None: no bound).
+    """
     land = landing(spark, folder)
-    c = Classification(land)
+    c = Classification(land, versions, min_lines=min_lines, max_lines=max_lines)
     ws = new_workspace(spark, "classify_accounts")
-    c.checked().where(F.col("status") == "quarantined") \
-        .select("version", "delivery_id", "line_no", "account_id", "business_line_id", "failed") \
+    c.excluded().select("version", "delivery_id", "line_no", "account_id", "business_line_id", "rules") \
         .write.mode("overwrite").parquet(f"{ws}/excluded_rows")
     c.missing_accounts().select("version", "delivery_id", "line_no", "account_id") \
         .write.mode("overwrite").parquet(f"{ws}/unknown_accounts")
@@ -193,8 +218,9 @@ def merge_selective_update(spark: SparkSession, folder: str, version: int | None
         ok = c.ok_versions
         version = ok[-1] if ok else (c.version_rows[-1]["version"] if c.version_rows else None)
     target = c.accounts.final().select("account_id", "name", "business_line_id", "product_id", "concept")
-    patch = c.checked().where((F.col("status") == "accepted") & (F.col("version") == F.lit(version))
-                              & F.lit(version in c.ok_versions))
+    patch = c.accepted().where(F.col("version") == F.lit(version))
+    merges.unknown_patch_keys(target, patch, "account_id").select("version", "delivery_id", "line_no", "account_id") \
+        .write.parquet(f"{new_workspace(spark, 'merge_selective_update')}/unknown_accounts")
     out = merges.merge_selective_update(target, patch.select("account_id", "product_id", "business_line_id",
                                                               "concept"),
                                         "account_id", ["product_id", "business_line_id", "concept"])

@@ -2,9 +2,9 @@
 
 Steps: institutions, institution snapshot, accounts, chart snapshot, ledger.
 Each starts from the tables left by loading every earlier month in order;
-the first failing step ends the run and later steps write nothing.  The
-month's files are parsed once (the frames are shared between steps), and
-every step validates the whole month before it writes.
+the first failing step ends the run and later steps write nothing.  Roster and
+chart are parsed once and shared between the steps, and every step validates
+the whole month before it writes.
 """
 
 from __future__ import annotations
@@ -12,130 +12,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.merge import merge_full
 from ledgerlake.plans import contracts
 from ledgerlake.plans.ledger import LedgerLoad
-from ledgerlake.plans.masters import MasterReplay, month_checks, SPECS
-from ledgerlake.sinks.parquet import publish_master, replace_partitions
+from ledgerlake.plans.masters import ACCOUNT, INSTITUTION, MasterReplay, MasterSpec, master_feed
+from ledgerlake.plans.snapshots import SnapshotLoad
+from ledgerlake.session import shared_root
+from ledgerlake.sinks.parquet import publish_master, replace_partitions, write_table
 from ledgerlake.sources.landing import Landing
 
 STEPS = ("load_institutions", "load_institutions_month", "load_accounts", "load_accounts_month", "load_ledger")
 
 
-class FixedSnapshot:
-    """A snapshot already decided by an earlier step of the same run."""
+def month_of_master(landing: Landing, spec: MasterSpec, period: str) -> tuple[MasterReplay, MasterReplay]:
+    """The master before month ``period`` and the one with it.
 
-    def __init__(self, rows: DataFrame):
-        self._rows = rows
-
-    def snapshot(self, months=None) -> DataFrame:
-        return self._rows
+    A failing earlier month ends the history before ``period``, not ``period`` itself.
+    """
+    shared_root(landing.spark)
+    feed = master_feed(landing, spec).where(F.col("period") <= period).checkpoint()
+    before = MasterReplay(landing, spec, [m for m in landing.months if m < period], feed=feed)
+    return before, MasterReplay(landing, spec, [*before.ok_months, period], feed=feed)
 
 
-def master_step(landing: Landing, name: str, period: str, feed: DataFrame | None = None):
-    """Load month ``period`` of a master onto the master left by all earlier months.
+def monthly_close(landing: Landing, period: str, workspace: str, accounts: MasterSpec = ACCOUNT,
+                  institutions: MasterSpec = INSTITUTION, file_bounds: dict | None = None) -> DataFrame:
+    """Run the five loads for ``period``; one row per step: step, ok, rows_written.
 
-    Returns (ok, new master or None, feed rows of the month).
+    ``rows_written`` of a master load counts the whole master, which the load writes anew.
     """
-    spec = SPECS[name]
-    earlier = [m for m in landing.months if m < period]
-    before = MasterReplay(landing, spec, earlier, feed=feed)
-    feed = before.feed
-    status = month_checks(feed, spec, [period])
-    ok = bool(status and status[0]["ok"])
-    month_feed = feed.where(F.col("period") == period).select(spec.key, *spec.columns)
-    if not ok:
-        return False, None, month_feed
-    target = before.final() if earlier else feed.limit(0).select(spec.key, *spec.columns)
-    merged = merge_full(target.select(spec.key, *spec.columns), month_feed, spec.key, spec.columns,
-                        check_repeats=False)
-    return True, merged.select(spec.key, *spec.columns), month_feed
-
-
-def snapshot_step(landing: Landing, kind: str, period: str, master: DataFrame, min_rows: int, max_rows: int):
-    """Check month ``period`` of a snapshot against ``master``; returns (ok, rows)."""
-    from ledgerlake.sources import catalogs
-    key = "institution_id" if kind == "institution" else "account_id"
-    raw = (catalogs.roster_records(landing) if kind == "institution" else catalogs.chart_feed(landing))
-    raw = raw.where(F.col("period") == period)
-    rows = raw.select("period", key, "name")
-    if kind == "account":
-        rows = rows.distinct()
-    bad = F.col(key).isNull() | F.col("name").isNull()
-    if kind == "account":
-        bad = bad | ~F.length(key).between(7, 7) | ~F.length("name").between(5, 100)
-    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("bad"),
-                     F.count_distinct(key).alias("keys")).first()
-    lines = raw.count()
-    orphans = rows.where(F.col(key).isNotNull()).join(master.select(key), key, "left_anti").limit(1).count()
-    ok = (min_rows <= lines <= max_rows) and stats["bad"] == 0 and stats["keys"] == stats["n"] and orphans == 0
-    if kind == "account":
-        d = F.to_date(F.lit(period))
-        per = raw.agg(((F.min("year") == F.year(d)) & (F.max("year") == F.year(d))
-                       & (F.min("month") == F.month(d)) & (F.max("month") == F.month(d))).alias("ok")).first()
-        ok = ok and bool(per["ok"])
-    return ok, rows
-
-
-def monthly_close(landing: Landing, period: str, workspace: str | None = None,
-                  account_bounds=(300, 1000), roster_bounds=(10, 100), file_bounds=None) -> DataFrame:
-    """Run the five loads for ``period``; one row per step: step, ok, rows_written."""
-    spark = landing.spark
-    results = []
-
-    def finish():
-        done = {r[0] for r in results}
-        rows = results + [(s, None, 0) for s in STEPS if s not in done]
-        return spark.createDataFrame(rows, "step string, ok boolean, rows_written bigint")
-
-    ok, inst, _ = master_step(landing, "institution", period)
-    if not ok:
-        results.append(("load_institutions", False, 0))
-        return finish()
-    if workspace:
-        publish_master(inst, f"{workspace}/institution", contracts.INSTITUTION.schema,
-                       f"{workspace}/backup/institution", period)
-    results.append(("load_institutions", True, inst.count()))
-
-    ok, inst_month = snapshot_step(landing, "institution", period, inst, *roster_bounds)
-    if not ok:
-        results.append(("load_institutions_month", False, 0))
-        return finish()
-    if workspace:
-        replace_partitions(inst_month, f"{workspace}/institution_month", ["period"])
-    results.append(("load_institutions_month", True, inst_month.count()))
-
-    spec = SPECS["account"].with_bounds(*account_bounds)
-    feed = MasterReplay(landing, spec, []).feed
-    earlier = [m for m in landing.months if m < period]
-    before = MasterReplay(landing, spec, earlier, feed=feed)
-    status = month_checks(feed, spec, [period])
-    if not (status and status[0]["ok"]):
-        results.append(("load_accounts", False, 0))
-        return finish()
-    month_feed = feed.where(F.col("period") == period).select("account_id", "name")
-    target = before.final().select("account_id", "name") if earlier else month_feed.limit(0)
-    accounts = merge_full(target, month_feed, "account_id", ["name"], check_repeats=False).select("account_id", "name")
-    if workspace:
-        publish_master(accounts, f"{workspace}/account", "account_id string, name string",
-                       f"{workspace}/backup/account", period)
-    results.append(("load_accounts", True, accounts.count()))
-
-    ok, acc_month = snapshot_step(landing, "account", period, accounts, *account_bounds)
-    if not ok:
-        results.append(("load_accounts_month", False, 0))
-        return finish()
-    if workspace:
-        replace_partitions(acc_month, f"{workspace}/account_month", ["period"])
-    results.append(("load_accounts_month", True, acc_month.count()))
-
-    job = LedgerLoad(landing, [period], file_bounds=file_bounds,
-                     institutions_month=FixedSnapshot(inst_month), accounts_month=FixedSnapshot(acc_month))
-    if period not in job.ok_months:
-        results.append(("load_ledger", False, 0))
-        return finish()
-    rows = job.ledger([period])
-    if workspace:
-        replace_partitions(rows, f"{workspace}/ledger_month", list(contracts.LEDGER_MONTH.partition_by))
-    results.append(("load_ledger", True, rows.count()))
-    return finish()
+    written: list[int] = []
+
+    def load_master(spec: MasterSpec, contract) -> MasterReplay | None:
+        before, after = month_of_master(landing, spec, period)
+        if period not in after.ok_months:
+            return None
+        table = f"{workspace}/{spec.name}"
+        write_table(before.final().select(*contract.names), table)
+        publish_master(after.final().select(*contract.names), table, contract.schema,
+                       f"{workspace}/backup/{spec.name}", period)
+        written.append(after.final().count())
+        return after
+
+    def load_snapshot(kind: str, master: MasterReplay, contract) -> SnapshotLoad | None:
+        job = SnapshotLoad(landing, kind, [period], master)
+        return job if save_month(job.snapshot() if job.ok_months else None, contract) else None
+
+    def save_month(rows: DataFrame | None, contract) -> bool:
+        if rows is None:
+            return False
+        path = f"{workspace}/{contract.name}"
+        replace_partitions(rows.select(*contract.names), path, list(contract.partition_by))
+        written.append(landing.spark.read.schema(contract.schema).parquet(path).count())
+        return True
+
+    def run() -> None:
+        if (institution := load_master(institutions, contracts.INSTITUTION)) is None:
+            return
+        if (roster := load_snapshot("institution", institution, contracts.INSTITUTION_MONTH)) is None:
+            return
+        if (account := load_master(accounts, contracts.ACCOUNT)) is None:
+            return
+        if (chart := load_snapshot("account", account, contracts.ACCOUNT_MONTH)) is None:
+            return
+        job = LedgerLoad(landing, [period], file_bounds, institutions_month=roster, accounts_month=chart)
+        save_month(job.ledger([period]) if job.ok_months else None, contracts.LEDGER_MONTH)
+
+    run()
+    done = len(written)
+    rows = [(step, True, written[i]) if i < done else (step, False if i == done else None, 0)
+            for i, step in enumerate(STEPS)]
+    return landing.spark.createDataFrame(rows, "step string, ok boolean, rows_written bigint")

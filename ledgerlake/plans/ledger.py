@@ -19,7 +19,6 @@ from ledgerlake.operators.quality import collect_period_stats
 from ledgerlake.plans.contracts import LEDGER_MONTH
 from ledgerlake.plans.snapshots import SnapshotLoad
 from ledgerlake.sinks.parquet import read_table, replace_partitions
-from ledgerlake.sources import catalogs
 from ledgerlake.sources.landing import STATEMENT_FAMILIES, Landing
 from ledgerlake.sources.statements import control_headers, statement_files, union_statements
 
@@ -47,7 +46,7 @@ class LedgerLoad:
     @cached_property
     def roster(self) -> DataFrame:
         """(period, institution_id) of every roster record of the months."""
-        return (catalogs.roster_records(self.landing).where(F.col("period").isin(self.months))
+        return (self.institutions_month.raw.where(F.col("period").isin(self.months))
                 .select("period", "institution_id").distinct())
 
     def files(self) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each month's feed is merged onto the master left by the previous month
 (absent keys are kept).  A month whose feed fails a check changes nothing and
-ends the sequence.  Instead of one Spark job per month, the whole history is
+ends the sequence; rows that fail an excluding rule stay out of the merge and
+the month goes on.  Instead of one Spark job per month, the whole history is
 computed in one pass:
 
 * the checks of every month are one grouped aggregation; only the per-month
@@ -19,14 +20,15 @@ computed in one pass:
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.periods import add_months, month_sequence
-from ledgerlake.operators.quality import ERROR, WARNING, Rule, length_rules, not_null
+from ledgerlake.operators.quality import (ERROR, WARNING, WARNING_EXCLUDE, Rule, failed_rule_names, length_rules,
+                                          not_null, repeated_keys)
 from ledgerlake.sources import catalogs
 from ledgerlake.sources.landing import Landing
 
@@ -39,7 +41,11 @@ def month_stamp(period: Column) -> Column:
 
 @dataclass(frozen=True)
 class MasterSpec:
-    """Contract of a master table and of the checks on its monthly feed."""
+    """Contract of a master table and of the checks on its monthly feed.
+
+    ``repeats`` is the severity of a key on several lines of one month: an
+    error fails the month, an exclusion drops all lines of that key.
+    """
 
     name: str
     key: str
@@ -52,11 +58,19 @@ class MasterSpec:
     unmapped: tuple = ()
     defaults: dict = field(default_factory=dict)
     period_check: bool = False
+    repeats: str = ERROR
+
+    def with_bounds(self, min_rows: int | None, max_rows: int | None) -> "MasterSpec":
+        """The same master with other bounds on its feed's lines (None: no bound)."""
+        return replace(self, min_rows=min_rows, max_rows=max_rows)
 
-    def with_bounds(self, min_rows=None, max_rows=None) -> "MasterSpec":
-        from dataclasses import replace
-        return replace(self, min_rows=self.min_rows if min_rows is None else min_rows,
-                       max_rows=self.max_rows if max_rows is None else max_rows)
+    def strict(self) -> "MasterSpec":
+        """The same master with rows that fail the month instead of being excluded."""
+        rules = tuple(replace(r, severity=ERROR) if r.severity == WARNING_EXCLUDE else r for r in self.rules)
+        return replace(self, rules=rules, repeats=ERROR)
+
+    def excluding_rules(self) -> list[Rule]:
+        return [r for r in self.rules if r.severity == WARNING_EXCLUDE]
 
     def tracking_columns(self) -> list[str]:
         out = []
@@ -87,11 +101,11 @@ INSTITUTION = MasterSpec(
 
 ACCOUNT = MasterSpec(
     "account", "account_id", ("name",),
-    rules=(not_null("account_id"), *length_rules("account_id", 7, 7),
-           not_null("name"), *length_rules("name", 5, 100),
+    rules=(not_null("account_id", severity=WARNING_EXCLUDE), *length_rules("account_id", 7, 7, WARNING_EXCLUDE),
+           not_null("name", severity=WARNING_EXCLUDE), *length_rules("name", 5, 100, WARNING_EXCLUDE),
            Rule("name_short", "char_length(name) <= 10", WARNING, "1", "account name of at most 10 characters")),
-    min_rows=300, max_rows=1000, old_value=("name",), stamps=("name",),
-    unmapped=("business_line_id", "product_id", "concept"), period_check=True)
+    min_rows=1, old_value=("name",), stamps=("name",),
+    unmapped=("business_line_id", "product_id", "concept"), period_check=True, repeats=WARNING_EXCLUDE)
 
 SPECS = {s.name: s for s in (BUSINESS_LINE, PRODUCT, INSTITUTION, ACCOUNT)}
 
@@ -109,6 +123,31 @@ def master_feed(landing: Landing, spec: MasterSpec) -> DataFrame:
     raise ValueError(spec.name)
 
 
+def accepted_rows(rows: DataFrame, spec: MasterSpec) -> DataFrame:
+    """(period, key, columns) of the rows that no excluding rule drops.
+
+    A key on several lines of a month loses all of them, so counting lines per
+    key finds the single ones: one aggregation that combines map-side.
+    """
+    if spec.repeats == WARNING_EXCLUDE:
+        rows = (rows.groupBy("period", spec.key)
+                .agg(F.count(F.lit(1)).alias("_n"), *[F.min(c).alias(c) for c in spec.columns]).where("_n = 1"))
+    for rule in spec.excluding_rules():
+        rows = rows.where(rule.holds())
+    return rows.select("period", spec.key, *spec.columns)
+
+
+def excluded_rows(rows: DataFrame, spec: MasterSpec) -> DataFrame:
+    """The rows that ``accepted_rows`` drops, once for each ``rule`` that they fail."""
+    rules = spec.excluding_rules()
+    out = rows
+    if spec.repeats == WARNING_EXCLUDE:
+        repeated = repeated_keys(rows, [spec.key], ["period"]).select("period", spec.key, F.lit(True).alias("_repeated"))
+        out = rows.join(repeated, ["period", spec.key], "left")
+        rules.append(Rule(f"{spec.key}_unique", "_repeated IS NULL"))
+    return out.select(*rows.columns, F.explode(failed_rule_names(rules)).alias("rule"))
+
+
 def month_stats(feed: DataFrame, spec: MasterSpec, months: list[str]) -> DataFrame:
     """Per month of ``months`` with feed rows: rows, repeated keys, failures per rule
     and, with a period check, the range of the year and month columns.
@@ -142,7 +181,7 @@ def month_outcomes(stats_rows, spec: MasterSpec, months: list[str]) -> list[dict
         if not ((spec.min_rows is None or rows >= spec.min_rows) and (spec.max_rows is None or rows <= spec.max_rows)):
             failed.append("row_count")
         if r is not None and r["repeated_keys"]:
-            failed.append(f"{spec.key}_unique")
+            (failed if spec.repeats == ERROR else warned).append(f"{spec.key}_unique")
         for rule in spec.rules:
             if r is not None and r[f"failed_{rule.name}"]:
                 (failed if rule.severity == ERROR else warned).append(rule.name)
@@ -212,12 +251,16 @@ class MasterReplay:
         months = self.ok_months if through is None else self.ok_through(through)
         spec = self.spec
         w = Window.partitionBy(spec.key).orderBy("period")
-        rows = self.feed.where(F.col("period").isin(months)).select("period", spec.key, *spec.columns)
+        rows = accepted_rows(self.feed.where(F.col("period").isin(months)), spec)
         rows = rows.select("*", F.row_number().over(w).alias("_n"),
                            *[F.lag(c).over(w).alias(f"_prev_{c}") for c in spec.columns])
         return rows.withColumns({f"_changed_{c}": (F.col("_n") > 1) & ~F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
                                  for c in spec.columns})
 
+    def excluded(self) -> DataFrame:
+        """Feed rows of the loaded months that stayed out of the master, with the rule."""
+        return excluded_rows(self.feed.where(F.col("period").isin(self.ok_months)), self.spec)
+
     def _tracking(self, change: Column, c: str) -> dict:
         out = {}
         if c in self.spec.old_value:

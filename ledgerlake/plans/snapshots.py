@@ -2,20 +2,22 @@
 
 A month is checked on its own (row count, key, nulls, lengths and the
 foreign key to the master as the master load leaves it after that month);
-a good month replaces its own partition, a bad month writes nothing.  All
+a good month replaces its own partition, a bad month writes nothing.  Rows
+that fail an excluding rule of the master stay out of the snapshot.  All
 months are checked in one grouped pass.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.quality import collect_period_stats
-from ledgerlake.plans.masters import MasterReplay, replay
-from ledgerlake.sources import catalogs
+from ledgerlake.operators.quality import not_null
+from ledgerlake.plans.masters import (MasterReplay, accepted_rows, excluded_rows, month_outcomes, month_stats,
+                                      replay)
 from ledgerlake.sources.landing import Landing
 
 
@@ -35,37 +37,31 @@ def master_as_of(master: MasterReplay, periods) -> DataFrame:
 
 
 class SnapshotLoad:
-    """Month-by-month snapshot of a master feed, checked against the master."""
+    """Month-by-month snapshot of a master feed, checked against the master.
 
-    def __init__(self, landing: Landing, kind: str, months=None, min_rows=None, max_rows=None,
-                 master: MasterReplay | None = None):
+    Line-count bounds and rules are those of ``master``.  A roster snapshot only
+    needs codes and names to be present; a chart snapshot keeps rows that are
+    equal in all columns once, before any other check.
+    """
+
+    FILE_KINDS = {"institution": "roster", "account": "chart"}
+
+    def __init__(self, landing: Landing, kind: str, months=None, master: MasterReplay | None = None):
         self.landing = landing
         self.kind = kind
+        self.master = master or replay(landing, kind)
+        self.spec = self.master.spec
+        self.key = self.spec.key
         if kind == "institution":
-            self.key, self.min_rows, self.max_rows = "institution_id", 10, 100
-            self.key_len, self.name_bounds = None, None
-            self.raw = catalogs.roster_records(landing)
-            self.file_kind = "roster"
-            self.master = master or replay(landing, "institution")
-        elif kind == "account":
-            self.key, self.min_rows, self.max_rows = "account_id", 300, 1000
-            self.key_len, self.name_bounds = (7, 7), (5, 100)
-            self.raw = catalogs.chart_feed(landing)
-            self.file_kind = "chart"
-            self.master = master or replay(landing, "account")
-        else:
-            raise ValueError(kind)
-        if min_rows is not None:
-            self.min_rows = min_rows
-        if max_rows is not None:
-            self.max_rows = max_rows
+            self.spec = replace(self.spec, rules=(not_null(self.key), not_null("name")))
+        self.raw = self.master.feed
         self._months = months
 
     @cached_property
     def months(self) -> list[str]:
         if self._months is not None:
             return sorted(self._months)
-        rows = self.landing.current_of(self.file_kind).select("period").distinct().collect()
+        rows = self.landing.current_of(self.FILE_KINDS[self.kind]).select("period").distinct().collect()
         return sorted(r["period"] for r in rows)
 
     def rows(self) -> DataFrame:
@@ -73,47 +69,27 @@ class SnapshotLoad:
         base = self.raw.where(F.col("period").isin(self.months)).select("period", self.key, "name")
         return base.distinct() if self.kind == "account" else base
 
+    def excluded(self) -> DataFrame:
+        """Rows of the good months that stayed out of the snapshot, with the rule."""
+        return excluded_rows(self.rows().where(F.col("period").isin(self.ok_months)), self.spec)
+
     @cached_property
     def status_rows(self) -> list:
-        key = self.key
-        raw = self.raw.where(F.col("period").isin(self.months))
-        raw_aggs = [F.count(F.lit(1)).alias("lines")]
+        """Per-month outcomes: line counts and periods from the file's lines, the
+        other checks from the snapshot rows."""
+        stats = {r["period"]: r.asDict() for r in month_stats(self.raw, self.spec, self.months).collect()}
         if self.kind == "account":
-            raw_aggs += [F.min("year").alias("min_year"), F.max("year").alias("max_year"),
-                         F.min("month").alias("min_month"), F.max("month").alias("max_month")]
-        per_raw = raw.groupBy("period").agg(*raw_aggs)
-        bad = F.col(key).isNull() | F.col("name").isNull()
-        if self.key_len is not None:
-            bad = bad | ~F.length(key).between(*self.key_len)
-        if self.name_bounds is not None:
-            bad = bad | ~F.length("name").between(*self.name_bounds)
-        parent = master_as_of(self.master, self.months).withColumn("_in_master", F.lit(True))
-        rows = self.rows().join(parent, ["period", key], "left")
-        orphan = F.col(key).isNotNull() & F.col("_in_master").isNull()
-        per_key = rows.groupBy("period", key).agg(F.count(F.lit(1)).alias("_n"), F.count_if(bad).alias("_bad"),
-                                                  F.count_if(orphan).alias("_orphans"))
-        per_rows = per_key.groupBy("period").agg(F.sum("_bad").alias("bad_rows"),
-                                                 F.count_if(F.col("_n") > 1).alias("repeated"),
-                                                 F.sum("_orphans").alias("orphans"))
-        stats = collect_period_stats(per_raw, per_rows)
-        out = []
-        for m in self.months:
-            st = stats.get(m, {})
-            lines = st.get("lines") or 0
-            failed = []
-            if not ((self.min_rows is None or lines >= self.min_rows) and (self.max_rows is None or lines <= self.max_rows)):
-                failed.append("row_count")
-            if st.get("repeated"):
-                failed.append("primary_key")
-            if st.get("bad_rows"):
-                failed.append("not_null_or_length")
-            if st.get("orphans"):
-                failed.append("foreign_key")
-            if self.kind == "account":
-                year, month = int(m[:4]), int(m[5:7])
-                if tuple(st.get(c) for c in ("min_year", "max_year", "min_month", "max_month")) != (year, year, month, month):
-                    failed.append("period_matches")
-            out.append({"period": m, "lines": lines, "failed_checks": failed, "ok": not failed})
+            for r in month_stats(self.rows(), replace(self.spec, period_check=False), self.months).collect():
+                stats[r["period"]].update({k: v for k, v in r.asDict().items() if k != "rows"})
+        parent = master_as_of(self.master, self.months)
+        orphans = (accepted_rows(self.rows(), self.spec).where(F.col(self.key).isNotNull())
+                   .join(parent, ["period", self.key], "left_anti").select("period").distinct())
+        unknown = {r["period"] for r in orphans.collect()}
+        out = month_outcomes(stats.values(), self.spec, self.months)
+        for r in out:
+            if r["period"] in unknown:
+                r["failed_checks"].append("foreign_key")
+                r["ok"] = False
         return out
 
     @cached_property
@@ -123,4 +99,4 @@ class SnapshotLoad:
     def snapshot(self, months=None) -> DataFrame:
         """Rows of the good months (one per period and key)."""
         ok = self.ok_months if months is None else [m for m in self.ok_months if m in months]
-        return self.rows().where(F.col("period").isin(ok))
+        return accepted_rows(self.rows().where(F.col("period").isin(ok)), self.spec)

@@ -58,7 +58,7 @@ def write_table(df: DataFrame, path: str, num_files: int | None = None, partitio
     if num_files is not None:
         out = out.repartition(num_files)
     elif partition_by:
-        out = out.repartition(*partition_by)
+        out = out.hint("rebalance", *partition_by)
     w = out.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -69,10 +69,12 @@ def replace_partitions(df: DataFrame, path: str, partition_by, allow_empty: bool
     """Replace exactly the partitions present in ``df``; others are kept.
 
     An empty batch is refused: it would silently leave the old partition.
+    Rows are gathered by partition, and a large partition is split over several
+    tasks and files.
     """
     if not allow_empty and df.limit(1).count() == 0:
         raise EmptyBatchError(f"refusing to replace partitions of {path} with no rows")
-    (df.repartition(*partition_by).write.mode("overwrite")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 

@@ -76,8 +76,8 @@ def test_ledger_load_all_or_nothing(spark):
     inst = MasterReplay(land, INSTITUTION.with_bounds(1, 100), months)
     acc = MasterReplay(land, ACCOUNT.with_bounds(1, 1000), months)
     job = LedgerLoad(land, months, file_bounds={"b1": (1, 10), "r1": (1, 10), "c1": (1, 10), "c2": (1, 10)},
-                     institutions_month=SnapshotLoad(land, "institution", months, 1, 100, inst),
-                     accounts_month=SnapshotLoad(land, "account", months, 1, 1000, acc))
+                     institutions_month=SnapshotLoad(land, "institution", months, inst),
+                     accounts_month=SnapshotLoad(land, "account", months, acc))
     status = {r["period"]: r["failed_checks"] for r in job.status_rows}
     assert status == {"2023-01-01": [], "2023-02-01": ["files_missing"]}
     rows = job.ledger(job.months_before_failure()).collect()
@@ -149,8 +149,8 @@ def test_backfill_stops_at_first_failure_and_restart_equals_one_run(spark):
     def kw():
         inst = MasterReplay(land, INSTITUTION.with_bounds(1, 100), months)
         acc = MasterReplay(land, ACCOUNT.with_bounds(1, 1000), months)
-        return {"file_bounds": bounds, "institutions_month": SnapshotLoad(land, "institution", months, 1, 100, inst),
-                "accounts_month": SnapshotLoad(land, "account", months, 1, 1000, acc)}
+        return {"file_bounds": bounds, "institutions_month": SnapshotLoad(land, "institution", months, inst),
+                "accounts_month": SnapshotLoad(land, "account", months, acc)}
 
     ws = new_workspace(spark, "backfill")
     whole, interrupted = f"{ws}/whole", f"{ws}/interrupted"

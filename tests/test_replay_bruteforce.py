@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -10,23 +11,25 @@ from ledgerlake.plans.masters import SPECS, MasterReplay
 from ledgerlake.sources.landing import Landing
 
 
+LENGTHS = {"business_line": {}, "product": {"product_id": (2, 10), "name": (5, 100)},
+           "institution": {"institution_id": (3, 3), "name": (5, 100)},
+           "account": {"account_id": (7, 7), "name": (5, 100)}}
+
+
+def _bad_row(spec, row, rows):
+    """A key or name that is missing or of a wrong length, or a key on several lines."""
+    if row[spec.key] is None or row["name"] is None or [r[spec.key] for r in rows].count(row[spec.key]) > 1:
+        return True
+    return any(not lo <= len(row[col]) <= hi for col, (lo, hi) in LENGTHS[spec.name].items())
+
+
 def _fails(spec, rows, period):
     """The checks of one month's feed, written out plainly."""
     n = len(rows)
     if (spec.min_rows is not None and n < spec.min_rows) or (spec.max_rows is not None and n > spec.max_rows):
         return True
-    keys = [r[spec.key] for r in rows]
-    if any(k is None for k in keys) or len(set(keys)) != len(keys):
+    if spec.name != "account" and any(_bad_row(spec, r, rows) for r in rows):
         return True
-    bounds = {"business_line": {}, "product": {"product_id": (2, 10), "name": (5, 100)},
-              "institution": {"institution_id": (3, 3), "name": (5, 100)},
-              "account": {"account_id": (7, 7), "name": (5, 100)}}[spec.name]
-    for r in rows:
-        if r["name"] is None:
-            return True
-        for col, (lo, hi) in bounds.items():
-            if r[col] is not None and not lo <= len(r[col]) <= hi:
-                return True
     if spec.period_check:
         years = [r["year"] for r in rows if r["year"] is not None]
         months = [r["month"] for r in rows if r["month"] is not None]
@@ -42,7 +45,7 @@ def brute_force(spec, feed_rows, months):
         rows = [r for r in feed_rows if r["period"] == period]
         if _fails(spec, rows, period):
             break
-        for r in rows:
+        for r in [r for r in rows if not _bad_row(spec, r, rows)]:
             k = r[spec.key]
             if k in master and master[k]["name"] != r["name"]:
                 master[k] = {"name": r["name"], "name_old": master[k]["name"],
@@ -58,8 +61,6 @@ def brute_force(spec, feed_rows, months):
 def test_replay_equals_month_loop(spark, data_dir, name, scale):
     land = Landing.read(spark, f"{data_dir}/{scale}")
     spec = SPECS[name]
-    if name == "account":
-        spec = spec.with_bounds(1, 100_000)   # let the account master grow so the comparison has rows
     rep = MasterReplay(land, spec, process="load")
     feed = [r.asDict() for r in rep.feed.collect()]
     want, last = brute_force(spec, feed, land.months)
@@ -77,7 +78,7 @@ def test_replay_equals_month_loop(spark, data_dir, name, scale):
 def test_classification_equals_version_loop(spark, data_dir):
     from ledgerlake.plans.classification import Classification
     land = Landing.read(spark, f"{data_dir}/sf0.01")
-    accounts = MasterReplay(land, SPECS["account"].with_bounds(1, 100_000))
+    accounts = MasterReplay(land, SPECS["account"])
     products, lines = MasterReplay(land, SPECS["product"]), MasterReplay(land, SPECS["business_line"])
     c = Classification(land, products=products, business_lines=lines, accounts=accounts)
     known_products = {r["product_id"] for r in products.final().collect()}
@@ -88,14 +89,11 @@ def test_classification_equals_version_loop(spark, data_dir):
                  "changed": False} for a in known_accounts}
     for version in sorted({r["version"] for r in feed}):
         rows = [r for r in feed if r["version"] == version]
-        if not 1 <= len(rows) <= 1000:
-            continue
         if any(r["product_id"] is not None and r["product_id"] not in known_products for r in rows):
             continue
-        accepted = [r for r in rows if r["business_line_id"] is None or r["business_line_id"] in known_lines]
-        ids = [r["account_id"] for r in accepted]
-        if len(set(ids)) != len(ids):
-            continue
+        ids = Counter(r["account_id"] for r in rows)
+        accepted = [r for r in rows if (r["business_line_id"] is None or r["business_line_id"] in known_lines)
+                    and ids[r["account_id"]] == 1]
         for r in accepted:
             if r["account_id"] not in state:
                 continue
