@@ -24,6 +24,8 @@ from ledgerlake.session import shared_root
 GRAM_WORDS = 8
 #: Of so many neighbouring positions at least one is kept.
 WINDOW = 32
+#: Beginnings of more than this share of all kept suffixes are joined apart from the others.
+HOT_SHARE = 1e-4
 
 
 def kept_positions(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -135,8 +137,15 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  pa.array(grams.view(np.int64))], ["id", "pos", "gram"])
 
     suffixes = rows.mapInArrow(starts, "id long, pos int, gram long").checkpoint()
-    repeated = suffixes.groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a < b")
-    wanted = (suffixes.join(repeated, "gram", "left_semi").groupBy("id")
+    repeated = suffixes.groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("b"),
+                                            F.count("*").alias("n")).filter("a < b")
+    # At most 1 / HOT_SHARE beginnings are hot, whatever the size of the corpus: they are broadcast, so the
+    # rows of a very common phrase stay where they are instead of meeting in one task.
+    hot = F.col("n") > HOT_SHARE * suffixes.count()
+    common = F.broadcast(repeated.filter(hot).select("gram"))
+    shared = suffixes.join(common, "gram", "left_semi").unionByName(
+        suffixes.join(common, "gram", "left_anti").join(repeated.filter(~hot), "gram", "left_semi"))
+    wanted = (shared.groupBy("id")
               .agg(F.collect_list(F.struct("pos", "gram")).alias("at")))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
