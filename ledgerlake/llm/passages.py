@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.buckets import units, whole_groups
+from ledgerlake.llm.buckets import HOT_SHARE, join_apart, units, whole_groups
 from ledgerlake.llm.words import Words, mixed, pieces, split_words
 from ledgerlake.session import shared_root
 
@@ -24,8 +24,6 @@ from ledgerlake.session import shared_root
 GRAM_WORDS = 8
 #: Of so many neighbouring positions at least one is kept.
 WINDOW = 32
-#: Beginnings of more than this share of all kept suffixes are joined apart from the others.
-HOT_SHARE = 1e-4
 
 
 def kept_positions(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -139,13 +137,8 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     suffixes = rows.mapInArrow(starts, "id long, pos int, gram long").checkpoint()
     repeated = suffixes.groupBy("gram").agg(F.min("id").alias("a"), F.max("id").alias("b"),
                                             F.count("*").alias("n")).filter("a < b")
-    # At most 1 / HOT_SHARE beginnings are hot, whatever the size of the corpus: they are broadcast, so the
-    # rows of a very common phrase stay where they are instead of meeting in one task.
-    hot = F.col("n") > HOT_SHARE * suffixes.count()
-    common = F.broadcast(repeated.filter(hot).select("gram"))
-    shared = suffixes.join(common, "gram", "left_semi").unionByName(
-        suffixes.join(common, "gram", "left_anti").join(repeated.filter(~hot), "gram", "left_semi"))
-    wanted = (shared.groupBy("id")
+    common = repeated.filter(F.col("n") > HOT_SHARE * suffixes.count()).select("gram")
+    wanted = (join_apart(suffixes, repeated, "gram", common, "left_semi").groupBy("id")
               .agg(F.collect_list(F.struct("pos", "gram")).alias("at")))
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,8 +176,10 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         compare, "kind long, left int, right int")
     # One match for each kind, the longest, however many units compared it.
     longest = (compared.groupBy("kind").agg(F.max(F.struct((F.col("left") + F.col("right")).alias("n"), "left", "right")).alias("m"))
-               .select("kind", "m.left", "m.right"))
-    spans = (found.select("id", "pos", "kind").join(longest, "kind")
+               .select("kind", "m.left", "m.right").checkpoint())
+    places = found.select("id", "pos", "kind")
+    common = places.groupBy("kind").agg(F.count("*").alias("n")).filter(F.col("n") > HOT_SHARE * places.count()).select("kind")
+    spans = (join_apart(places, longest, "kind", common)
              .groupBy("id").agg(F.collect_set(F.struct((F.col("pos") - F.col("left")).alias("begin"),
                                                        (F.col("pos") + F.col("right")).alias("end"))).alias("spans"))
              .withColumn("spans", merged(F.col("spans"))))
