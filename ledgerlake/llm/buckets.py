@@ -16,20 +16,6 @@ from pyspark.sql import functions as F
 
 #: Most members of a bucket that are compared in one unit on each side.
 BLOCK_ROWS = 2000
-#: Keys on more than this share of all rows are joined apart from the others.
-HOT_SHARE = 1e-4
-
-
-def join_apart(rows: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, how: str = "inner") -> DataFrame:
-    """``rows`` joined to ``lookup``, which has one row for each key, without a task that meets a hot key.
-
-    ``hot`` lists the keys on more than HOT_SHARE of the rows, so it has at most
-    1 / HOT_SHARE rows at any size.  Their lookup rows are broadcast and the rows
-    stay where they are; all other keys are shuffled.
-    """
-    hot = F.broadcast(hot)
-    often = F.broadcast(lookup.join(hot, key, "left_semi"))
-    return rows.join(often, key, how).unionByName(rows.join(hot, key, "left_anti").join(lookup, key, how))
 
 
 def units(members: DataFrame, bucket: str, member: str, block_rows: int = BLOCK_ROWS,
