@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import windows
@@ -112,3 +113,23 @@ def test_classification_patches_and_routes(spark):
     assert trace == [("class_1", None, "COLOCACION"), ("class_2", "COLOCACION", None), ("class_4", None, "COLOCACION")]
     assert master["1000002"]["concept"] is None
     assert "7777777" not in master
+
+
+def test_credit_risk_looks_back_by_calendar_months(spark):
+    """Made-up measures: 001 reports 13 months, 002 misses one of them, 999 is the whole system."""
+    from ledgerlake.functions.periods import add_months
+    months = [add_months("2022-01-01", i) for i in range(13)]
+    rows = [(p, "001", 100 + 10 * i, 20, -5, 1) for i, p in enumerate(months)]
+    rows += [(p, "002", 80, 0, 4, 2) for i, p in enumerate(months) if i != 5]
+    rows += [(months[12], "999", 5000, 1, 1, 1), (months[12], "003", 0, 0, 0, 0)]
+    df = spark.createDataFrame(rows, "period string, institution_id string, loans int, loans_overdue90 int, "
+                                     "provision_stock int, risk_expense_month int")
+    got = {(r["period"], r["institution_id"]): tuple(r)[3:] for r in measures.credit_risk(df).collect()}
+    assert len(got) == len(rows)
+    approx = pytest.approx
+    assert got[months[12], "001"] == approx((220 / 300, 1.2, 20 / 220, 0.25, 12 / 165))
+    share, growth, overdue, coverage, cost = got[months[12], "002"]
+    assert (share, growth, overdue) == approx((80 / 300, 0.0, 0.0)) and coverage is None and cost is None
+    assert got[months[12], "003"] == (0.0, None, None, None, None)
+    assert got[months[12], "999"][0] == approx(5000 / 300)
+    assert got[months[0], "001"][1] is None and got[months[10], "001"][4] is None
