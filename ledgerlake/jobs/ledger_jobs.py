@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.jobs.common import landing, last_month
 from ledgerlake.plans import ledger as ledger_plan
+from ledgerlake.plans import ledger_rules
 from ledgerlake.plans.close import monthly_close as close_month
 from ledgerlake.plans.contracts import LEDGER_MONTH
 from ledgerlake.session import new_workspace
@@ -85,3 +86,15 @@ def monthly_close(spark: SparkSession, folder: str, period: str | None = None) -
     land = landing(spark, folder)
     period = period or last_month(land)
     return close_month(land, period, workspace=new_workspace(spark, "monthly_close"))
+
+
+def load_with_rules(spark: SparkSession, folder: str, row_rules=ledger_rules.ROW_RULES,
+                    month_rules=ledger_rules.MONTH_RULES) -> DataFrame:
+    """The ledger loaded under declared SQL rules; each rule's outcome per month."""
+    return ledger_rules.load_with_rules(union_statements(landing(spark, folder)),
+                                        new_workspace(spark, "load_with_rules"), row_rules, month_rules)
+
+
+def ledger_balance_check(spark: SparkSession, folder: str, has_totals: bool = False) -> DataFrame:
+    """Whether total assets equal liabilities plus equity, per institution and month."""
+    return ledger_rules.balance_check(union_statements(landing(spark, folder)), has_totals)
