@@ -1,28 +1,32 @@
-"""Near-duplicate vectors by iterative quantisation and multi-index Hamming tables.
+"""Near-duplicate vectors by iterative quantisation and exhaustive Hamming search.
 
-A rotation is learned that turns vectors into balanced binary codes.  Codes are
-cut into segments, and vectors that agree in two segments meet in a table; those
-whose codes are near are compared by their original components.
+A rotation is learned that turns vectors into balanced binary codes.  Every two
+codes are compared, block by block, and vectors whose codes are near are
+compared by their original components.  With 64 bits of which 20 may differ,
+tables of code segments that miss no pair lead to most pairs anyway.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.buckets import join_labels, units, whole_groups
+from ledgerlake.llm.buckets import join_labels, whole_groups
 from ledgerlake.llm.components import components
 from ledgerlake.session import shared_root
 
 #: The rotation is learned from at most so many vectors, those with the smallest hash.
 TRAINING_ROWS = 10_000
-SEGMENTS = 8
-#: Pairs that are compared at once.
+#: Vectors are dealt to at least so many blocks, and each two blocks are compared on their own.
+LEAST_BLOCKS = 16
+#: Most components of all vectors in a block.
+BLOCK_COMPONENTS = 1 << 21
+#: Codes and vectors that are compared at once.
+_CODE_PAIRS = 1 << 22
 _PAIRS = 1 << 17
 
 
@@ -39,22 +43,27 @@ def learn_rotation(sample: np.ndarray, bits: int, rounds: int = 50) -> tuple[np.
     return mean, axes @ rotation
 
 
-def pairs_in_units(unit: np.ndarray, own: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of rows to be compared in each unit of sorted rows, in several parts."""
-    first = np.flatnonzero(np.concatenate([[True], unit[1:] != unit[:-1]]))
-    size = np.diff([*first, len(unit)])
-    owned = np.add.reduceat(own.astype(np.int64), first)
-    alone = owned == size  # one block, compared with itself
-    row = np.flatnonzero(own)
-    of = np.searchsorted(first, row, "right") - 1
-    begin = np.where(alone[of], row + 1, first[of] + owned[of])
-    count = first[of] + size[of] - begin
-    part = np.cumsum(count) // _PAIRS
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(row)]
-    for a, b in zip(cuts, cuts[1:]):
-        n = count[a:b]
-        if n.sum():
-            yield np.repeat(row[a:b], n), np.repeat(begin[a:b] - np.cumsum(n) + n, n) + np.arange(n.sum())
+def near_codes(unit: np.ndarray, own: np.ndarray, codes: np.ndarray, blocks: int,
+               max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows to be compared whose codes are near, in several parts.
+
+    Rows are sorted by unit, own rows first.  Unit x * blocks + y compares block
+    x, whose rows are own, with block y, which may be the same.
+    """
+    edges = np.flatnonzero(np.concatenate([[True], unit[1:] != unit[:-1], [True]]))
+    for first, end in zip(edges, edges[1:]):
+        owned = first + int(own[first:end].sum())
+        same = unit[first] // blocks == unit[first] % blocks
+        other = first if same else owned
+        rows = _CODE_PAIRS // max(end - other, 1) + 1
+        for i in range(first, owned, rows):
+            part = codes[i:min(i + rows, owned), None]
+            a, b = np.nonzero(np.bitwise_count(part ^ codes[None, other:end]) <= max_bits)
+            a, b = a + i, b + other
+            if same:
+                a, b = a[a < b], b[a < b]
+            for k in range(0, len(a), _PAIRS):
+                yield a[k:k + _PAIRS], b[k:k + _PAIRS]
 
 
 def _as_matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -76,8 +85,8 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     or more, ``component_id`` is the smallest id that links lead to.  Vectors
     that are null, empty or zero, hold null or non-finite components, or are
     not as long as most, link with nothing.  Equal vectors are compared once.
-    The search finds pairs whose codes agree in two of eight segments and
-    differ in at most ``max_bits`` bits, which near vectors do but for a few.
+    All pairs are found whose codes differ in at most ``max_bits`` bits.  Work
+    grows with the square of the number of distinct vectors.
     """
     spark = table.sparkSession
     shared_root(spark)
@@ -94,10 +103,6 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     bits = min(64, length.n)
     sample = distinct.orderBy(F.xxhash64("vector"), "rep").limit(TRAINING_ROWS).select("vector").toArrow()
     shared = spark.sparkContext.broadcast(learn_rotation(_unit_length(_as_matrix(sample["vector"])), bits))
-    cuts = [round(bits * i / SEGMENTS) for i in range(SEGMENTS + 1)]
-    masks = np.array([(1 << z) - (1 << a) for a, z in zip(cuts, cuts[1:])], np.uint64)
-    tables = list(combinations(range(SEGMENTS), 2))
-
     @F.arrow_udf("long")
     def code(vectors: pa.Array) -> pa.Array:
         mean, projection = shared.value
@@ -105,41 +110,22 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
         padded = np.pad(signs, ((0, 0), (0, 64 - bits)))
         return pa.array(np.packbits(padded, axis=1, bitorder="little").view("<i8").ravel())
 
-    signed = lambda m: int(np.uint64(m).astype(np.int64))
-    members = (distinct.select("rep", code("vector").alias("code"))
-               .select("rep", "code", F.posexplode(F.array(*[F.col("code").bitwiseAND(F.lit(signed(masks[a] | masks[b])))
-                                                             for a, b in tables])).alias("table", "value"))
-               .withColumn("bucket", F.xxhash64("table", "value")))
-
-    def near_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in whole_groups(batches):
-            codes = part["code"].to_numpy().view(np.uint64)
-            near = np.zeros(len(codes), bool)
-            for a, b in pairs_in_units(part["unit"].to_numpy(), part["own"].to_numpy()):
-                close = np.bitwise_count(codes[a] ^ codes[b]) <= max_bits
-                near[a[close]] = near[b[close]] = True
-            yield from part.filter(pa.array(near)).to_batches()
-
-    dealt = units(members, "bucket", "rep").select("unit", "own", "table", "rep", "code")
-    candidates = dealt.mapInArrow(near_codes, dealt.schema)
+    # Block x meets itself in unit (x, x), and each other block y in one unit with it.
+    blocks = max(LEAST_BLOCKS, -(-distinct.count() * length.n // BLOCK_COMPONENTS))
+    dealt = (distinct.select("rep", "copies", "vector", code("vector").alias("code"),
+                             F.pmod(F.xxhash64(F.lit(11), "rep"), F.lit(blocks)).alias("block"))
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+             .select((F.least("block", "with") * blocks + F.greatest("block", "with")).alias("unit"),
+                     (F.col("block") <= F.col("with")).alias("own"), "rep", "copies", "code", "vector")
+             .repartition("unit").sortWithinPartitions("unit", F.desc("own"), "rep"))
 
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_groups(batches, rows=20_000):
             codes, ids = part["code"].to_numpy().view(np.uint64), part["rep"].to_numpy()
-            table_of, copies = part["table"].to_numpy(), part["copies"].to_numpy()
+            copies = part["copies"].to_numpy()
             x = _unit_length(_as_matrix(part["vector"]))
             links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-            for a, b in pairs_in_units(part["unit"].to_numpy(), part["own"].to_numpy()):
-                apart = codes[a] ^ codes[b]
-                close = np.bitwise_count(apart) <= max_bits
-                a, b, apart = a[close], b[close], apart[close]
-                # A pair counts in the first table in which it meets.
-                same = (apart[:, None] & masks) == 0
-                one = same.argmax(axis=1)
-                same[np.arange(len(a)), one] = False
-                here = np.array(tables)[table_of[a]]
-                counted = (here[:, 0] == one) & (here[:, 1] == same.argmax(axis=1))
-                a, b = a[counted], b[counted]
+            for a, b in near_codes(part["unit"].to_numpy(), part["own"].to_numpy(), codes, blocks, max_bits):
                 linked = np.einsum("ij,ij->i", x[a], x[b]) >= least_cosine
                 a, b = a[linked], b[linked]
                 np.add.at(links, a, copies[b])
@@ -149,9 +135,7 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
             yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(links[found]), pa.array(ids[root[found]])],
                                              ["rep", "links", "other"])
 
-    found = (candidates.join(distinct, "rep").select("unit", "own", "table", "rep", "code", "copies", "vector")
-             .repartition("unit").sortWithinPartitions("unit", F.desc("own"), "rep")
-             .mapInArrow(rerank, "rep long, links long, other long").checkpoint())
+    found = dealt.mapInArrow(rerank, "rep long, links long, other long").checkpoint()
     tied = components(found.select(F.col("rep").alias("a"), F.col("other").alias("b")))
     counted = found.groupBy("rep").agg(F.sum("links").alias("links"))
     of_reps = (distinct.join(counted, "rep", "left").join(tied.withColumnRenamed("id", "rep"), "rep", "left")

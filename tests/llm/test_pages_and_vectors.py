@@ -53,6 +53,23 @@ def test_near_vectors_equal_brute_force(spark):
     assert vectors.near_vectors(table.limit(0)).count() == 0
 
 
+def test_no_link_is_missed_near_the_least_cosine(spark):
+    r = np.random.default_rng(8)
+    x = r.normal(size=(600, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = r.normal(size=(600, 64))
+    aside -= (aside * x).sum(axis=1, keepdims=True) * x
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    cosine = r.uniform(0.901, 0.95, size=(600, 1))
+    x = np.concatenate([x, cosine * x + np.sqrt(1 - cosine ** 2) * aside])
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    got = {a.id: a for a in vectors.near_vectors(table).collect()}
+    assert [got[i].n_links for i in range(1200)] == ((x @ x.T >= 0.9).sum(axis=1) - 1).tolist()
+    assert all(got[i + 600].component_id == got[i].component_id for i in range(600))
+    few = spark.createDataFrame([(i, [1.0, 0.01 * i]) for i in range(3)], "vec_id long, embedding array<double>")
+    assert [a.n_links for a in vectors.near_vectors(few).collect()] == [2, 2, 2]
+
+
 def test_index_finds_every_occurrence():
     r = np.random.default_rng(1)
     text = r.integers(0, 4, 500)
