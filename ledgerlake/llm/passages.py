@@ -10,6 +10,7 @@ and right.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -67,9 +68,11 @@ def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(differs.any(axis=1), differs.argmax(axis=1), a.shape[1])
 
 
-def longest_matches(group: np.ndarray, around: np.ndarray, low: np.ndarray, high: np.ndarray,
-                    reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words that each row shares to the left and right with a neighbour from another text.
+def widest_matches(group: np.ndarray, around: np.ndarray, low: np.ndarray, high: np.ndarray, reach: int,
+                   least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words that rows share to the left and right with neighbours from other texts: (row, left, right).
+
+    A row has each match of ``least`` words or more that does not lie within another of its matches.
 
     Rows of a group are sorted by what follows and once more by what precedes,
     and each is compared with the nearest rows before and after that come from
@@ -78,8 +81,7 @@ def longest_matches(group: np.ndarray, around: np.ndarray, low: np.ndarray, high
     """
     left, right = around[:, :reach], around[:, reach:]
     many = low != high
-    best_l = np.where(many, (left > 0).sum(axis=1), 0)
-    best_r = np.where(many, (right > 0).sum(axis=1), 0)
+    lefts, rights = [np.where(many, (left > 0).sum(axis=1), 0)], [np.where(many, (right > 0).sum(axis=1), 0)]
     as_bytes = lambda x: np.ascontiguousarray(x.astype(">u2")).view(f"S{2 * reach}").ravel()
     # Rows of one text only hide each other from rows of other texts.
     text = np.where(many, -1 - np.arange(len(low)), low)
@@ -93,10 +95,16 @@ def longest_matches(group: np.ndarray, around: np.ndarray, low: np.ndarray, high
             valid = (other >= 0) & (other < len(t))
             valid[valid] = g[other[valid]] == g[valid]
             a, b = order[valid], order[other[valid]]
-            shared_l, shared_r = _alike(left[a], left[b]), _alike(right[a], right[b])
-            better = shared_l + shared_r > best_l[a] + best_r[a]
-            best_l[a[better]], best_r[a[better]] = shared_l[better], shared_r[better]
-    return best_l, best_r
+            for found, side_of in ((lefts, left), (rights, right)):
+                found.append(np.zeros(len(low), np.int64))
+                found[-1][a] = _alike(side_of[a], side_of[b])
+    l, r = np.stack(lefts), np.stack(rights)
+    widest = l + r >= least
+    for i, j in permutations(range(len(l)), 2):
+        # Of equal matches the first stays.
+        widest[i] &= ~((l[j] >= l[i]) & (r[j] >= r[i]) & ((l[j] > l[i]) | (r[j] > r[i]) | (j < i)))
+    match, row = np.nonzero(widest)
+    return row, l[match, row], r[match, row]
 
 
 def merged(spans: Column) -> Column:
@@ -171,22 +179,23 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_groups(batches, rows=20_000):
             around = np.frombuffer(b"".join(part["around"].to_pylist()), "<u2").reshape(-1, 2 * reach)
-            left, right = longest_matches(part["unit"].to_numpy(), around, part["low"].to_numpy(),
-                                          part["high"].to_numpy(), reach)
-            enough = left + right >= min_words
+            row, left, right = widest_matches(part["unit"].to_numpy(), around, part["low"].to_numpy(),
+                                              part["high"].to_numpy(), reach, min_words)
             yield pa.RecordBatch.from_arrays(
-                [part["kind"].combine_chunks().filter(pa.array(enough)), pa.array(left[enough].astype(np.int32)),
-                 pa.array(right[enough].astype(np.int32))], ["kind", "left", "right"])
+                [part["kind"].combine_chunks().take(pa.array(row)), pa.array(left.astype(np.int32)),
+                 pa.array(right.astype(np.int32))], ["kind", "left", "right"])
 
     columns = ["unit", "own", "gram", "kind", "around", "low", "high"]
     compared = units(kinds, "gram", "kind", keep_single=True).select(*columns).mapInArrow(
         compare, "kind long, left int, right int")
-    # One match for each kind, the longest, however many units compared it.
-    longest = (compared.groupBy("kind").agg(F.max(F.struct((F.col("left") + F.col("right")).alias("n"), "left", "right")).alias("m"))
-               .select("kind", "m.left", "m.right"))
-    spans = (found.select("id", "pos", "kind").join(longest, "kind")
-             .groupBy("id").agg(F.collect_set(F.struct((F.col("pos") - F.col("left")).alias("begin"),
-                                                       (F.col("pos") + F.col("right")).alias("end"))).alias("spans"))
+    # Each kind has few different matches, at most one for each number of words to the left once those within others go.
+    within = lambda x, y: (y["left"] >= x["left"]) & (y["right"] >= x["right"]) & (x != y)
+    matches = (compared.groupBy("kind").agg(F.collect_set(F.struct("left", "right")).alias("all"))
+               .select("kind", F.filter("all", lambda x: ~F.exists("all", lambda y: within(x, y))).alias("matches")))
+    spans = (found.select("id", "pos", "kind").join(matches, "kind")
+             .select("id", F.transform("matches", lambda m: F.struct((F.col("pos") - m["left"]).alias("begin"),
+                                                                     (F.col("pos") + m["right"]).alias("end"))).alias("spans"))
+             .groupBy("id").agg(F.flatten(F.collect_set("spans")).alias("spans"))
              .withColumn("spans", merged(F.col("spans"))))
     return spans.select("id", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
                         .alias("n_repeated"), "spans")
