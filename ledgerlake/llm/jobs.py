@@ -6,10 +6,14 @@ package over its whole table.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import decontamination, language_id, lines, mixing, passages, simhash, text_model, url_rules, vectors, warc
+from ledgerlake.llm import decontamination, language_id, lines, mixing, passages, simhash, text_model, tokens, url_rules, vectors, warc
 from ledgerlake.session import new_workspace
 
 #: Hosts with path beginnings that pages may or may not come from: (host, path, allowed).
@@ -88,3 +92,23 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = text_model.score_texts(docs, ~F.expr("crc32(string(doc_id)) % 7 = 2"))
     return scores.select(F.col("id").alias("doc_id"), F.expr("crc32(string(id)) % 7 = 2").alias("held_out"), "n_tokens",
                          "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+@F.arrow_udf("string")
+def _ids_sha256(ids: pa.Array) -> pa.Array:
+    """Digest of each row's ids as little-endian unsigned 32-bit integers."""
+    values, at = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+    return pa.array([hashlib.sha256(values[a:b]).hexdigest() for a, b in zip(at, at[1:])], pa.string())
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's token ids by a sentencepiece model, as a digest, and the digest of what they decode to.
+
+    ``tokenizers`` is the folder of vocabulary files, by default that of TOKENIZER_DIR.
+    """
+    model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    ids = tokens.encoded(docs, model).drop("text")
+    return tokens.decoded(ids, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_sha256("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -93,11 +93,12 @@ def split_words(texts: pa.Array | pa.ChunkedArray, is_word: np.ndarray = SPACED)
     return Words(LOWER[raw], start, end, np.searchsorted(start, at), at)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The rows of the batches in pieces of about PIECE_BYTES of text."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text",
+           piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in pieces of about ``piece_bytes`` of text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes.astype(np.int64)) // PIECE_BYTES
+        part = np.cumsum(sizes.astype(np.int64)) // piece_bytes
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
