@@ -12,8 +12,9 @@ import os
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from ledgerlake.llm import decontamination, language_id, lines, mixing, passages, simhash, text_model, tokens, url_rules, vectors, warc
+from ledgerlake.llm import alignment, decontamination, language_id, lines, mixing, passages, simhash, text_model, tokens, url_rules, vectors, warc
 from ledgerlake.session import new_workspace
 
 #: Hosts with path beginnings that pages may or may not come from: (host, path, allowed).
@@ -94,7 +95,7 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
                          "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _ids_sha256(ids: pa.Array) -> pa.Array:
     """Digest of each row's ids as little-endian unsigned 32-bit integers."""
     values, at = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
@@ -112,3 +113,21 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     return tokens.decoded(ids, model).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_sha256("ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a sentencepiece model match in each document.
+
+    ``tokenizers`` is the folder of vocabulary files, by default that of TOKENIZER_DIR.
+    """
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = alignment.aligned_tokens(spark.read.parquet(f"{folder}/documents.parquet"), f"{files}/byte_bpe_50k.json",
+                                       f"{files}/piece_bpe_32k.model")
+    text = alignment.groups_text("a", "b", "a_sizes", "b_sizes")
+    size = lambda name: F.size(name).cast("long")
+    rows = aligned.select("key", F.col("id").alias("doc_id"), size("a").alias("n_a"), size("b").alias("n_b"),
+                          size("a_sizes").alias("n_groups"), text.alias("text"))
+    scores = alignment.link_scores(aligned)
+    return rows.join(scores, "key", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")],
+        F.when(F.col("text") == "", "").otherwise(F.sha2("text", 256)).alias("groups_sha256"))

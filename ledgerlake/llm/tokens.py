@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import chain
 
 import numpy as np
@@ -32,8 +32,14 @@ def ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.repeat(start - np.cumsum(count) + count, count) + np.arange(int(count.sum()))
 
 
-def marked_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Each text with a space before it, cut before spaces; and how many words each text has.
+def sums(values: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The sum of the first count[0] values, of the next count[1], and so on."""
+    upto, at = np.append(0, np.cumsum(values)), np.append(0, np.cumsum(count))
+    return upto[at[1:]] - upto[at[:-1]]
+
+
+def marked_words(texts: pa.Array, before: str = " ") -> tuple[pa.Array, np.ndarray]:
+    """Each text with ``before`` in front, cut before spaces; and how many words each text has.
 
     A cut stands before a space that follows a visible character, so a run of
     spaces stays with the word behind it.  Behind characters whose first byte
@@ -41,7 +47,7 @@ def marked_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     longer words and no other tokens.
     """
     marked = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), pc.fill_null(texts.cast(pa.large_string()), ""),
-                                         pa.scalar(" ", pa.large_string()))
+                                         pa.scalar(before, pa.large_string()))
     _, offsets, buffer = marked.buffers()
     at = np.frombuffer(offsets, np.int64)[marked.offset:marked.offset + len(marked) + 1]
     data = np.frombuffer(buffer, np.uint8) if len(marked) else np.zeros(0, np.uint8)
@@ -57,8 +63,14 @@ def marked_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.diff(np.searchsorted(starts, at))
 
 
+@cache
+def _loaded(kind: type[Tokenizer], contents: bytes) -> Tokenizer:
+    """A task's tokenizer, made once for all tasks that its Python worker runs."""
+    return kind(contents)
+
+
 class Tokenizer:
-    """Encodes texts, each with one space before it.  Made on the Spark driver and sent to tasks with its file's contents."""
+    """Encodes texts by a vocabulary file, whose contents go along to the tasks."""
 
     #: Whether no token reaches from a visible character across a space.
     splits = True
@@ -67,28 +79,47 @@ class Tokenizer:
         self.contents = contents
 
     def __reduce__(self):
-        return type(self), (self.contents,)
+        return _loaded, (type(self), self.contents)
 
     def segment(self, words: list[str]) -> list[list[int]]:
         """Ids of each word; words begin with a space."""
         raise NotImplementedError
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts one after another, and how many each text has."""
-        if not len(texts):
-            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+    def encode(self, texts: pa.Array, before: str = " ") -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with ``before`` in front, one after another; and how many each text has."""
         if self.splits:
-            words, per_text = marked_words(texts)
+            words, per_text = marked_words(texts, before)
         else:
-            words, per_text = pa.array([" " + (t or "") for t in texts.to_pylist()]), np.ones(len(texts), np.int64)
+            words, per_text = pa.array([before + (t or "") for t in texts.to_pylist()], pa.string()), np.ones(len(texts), np.int64)
         table = words.dictionary_encode()
         segmented = self.segment(table.dictionary.to_pylist())
         length = np.fromiter(map(len, segmented), np.int64, len(segmented))
         ids = np.fromiter(chain.from_iterable(segmented), np.int32, int(length.sum()))
         which = table.indices.to_numpy()
         count = length[which]
-        return (ids[ranges((np.cumsum(length) - length)[which], count)],
-                np.add.reduceat(count, np.cumsum(per_text) - per_text))
+        return ids[ranges((np.cumsum(length) - length)[which], count)], sums(count, per_text)
+
+    @cached_property
+    def token_bytes(self) -> list[bytes]:
+        """What each id stands for."""
+        raise NotImplementedError
+
+    @cached_property
+    def byte_table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes of all ids one after another, where those of each id begin, and how many they are."""
+        length = np.fromiter(map(len, self.token_bytes), np.int64, len(self.token_bytes))
+        return np.frombuffer(b"".join(self.token_bytes), np.uint8), np.cumsum(length) - length, length
+
+    def spell(self, ids: np.ndarray, count: np.ndarray, texts: pa.Array) -> np.ndarray:
+        """Whether the ids of each text stand for exactly its bytes; ``texts`` has no nulls."""
+        data, start, length = self.byte_table
+        size = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+        right = sums(length[ids], count) == size
+        ids = ids[np.repeat(right, count)]
+        joined = b"".join(texts.filter(pa.array(right)).cast(pa.large_binary()).to_pylist())
+        differs = np.flatnonzero(data[ranges(start[ids], length[ids])] != np.frombuffer(joined, np.uint8))
+        right[np.flatnonzero(right)[np.searchsorted(np.cumsum(size[right]), differs, "right")]] = False
+        return right
 
 
 class PieceTokenizer(Tokenizer):
@@ -110,15 +141,16 @@ class PieceTokenizer(Tokenizer):
         alone = [self.model.piece_to_id(MARK)]
         return [ids or alone for ids in self.model.encode([word[1:] for word in words], num_threads=1)]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, count = super().encode(texts)
+    def encode(self, texts: pa.Array, before: str = " ") -> tuple[np.ndarray, np.ndarray]:
+        ids, count = super().encode(texts, before)
+        if not before:
+            return ids, count
         empty = pc.equal(pc.fill_null(pc.binary_length(texts), 0), 0).to_numpy(zero_copy_only=False)
         ids = np.delete(ids, (np.cumsum(count) - count)[empty])
         return ids, np.where(empty, 0, count)
 
     @cached_property
     def token_bytes(self) -> list[bytes]:
-        """What each id stands for."""
         m = self.model
         return [bytes([int(piece[3:5], 16)]) if m.is_byte(i) else piece.replace(MARK, " ").encode()
                 for i, piece in enumerate(map(m.id_to_piece, range(m.vocab_size())))]
@@ -140,7 +172,7 @@ class BytePairTokenizer(Tokenizer):
 
     @cached_property
     def token_bytes(self) -> list[bytes]:
-        """What each id stands for: visible Latin-1 characters are their own bytes, other bytes follow from U+0100 on."""
+        # Visible Latin-1 characters stand for their own bytes, characters from U+0100 on for the others.
         own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         byte = {chr(b): b for b in own} | {chr(0x100 + i): b for i, b in enumerate(sorted(set(range(256)) - set(own)))}
         names = map(self.model.id_to_token, range(self.model.get_vocab_size()))
