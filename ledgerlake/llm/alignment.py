@@ -30,7 +30,7 @@ BRANCHES = 8
 #: Most pairs of ids whose counts are broadcast (17 bytes each); the others are joined.
 TABLE_PAIRS = 1 << 20
 #: Pairs of tokens that are looked at at once.
-_LINKS = 1 << 22
+_LINKS = 1 << 20
 
 # Both tokenizers can be cut before a space behind a visible character, the first one also before such marks.
 _CUT_B = re.compile(r"(?<=[!-~])(?= )")
@@ -194,6 +194,14 @@ def _links(table: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         yield row[group], a[start_a[group] + k // nb[group]], b[start_b[group] + k % nb[group]]
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in parts of about _LINKS / 2 tokens."""
+    for batch in batches:
+        part = np.cumsum(pc.list_value_length(batch.column("a")).to_numpy().astype(np.int64)) // (_LINKS // 2)
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(x, y - x) for x, y in zip(cuts, cuts[1:]) if y > x)
+
+
 def _counted(table: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each (row, pair of ids) that is linked, and how often; a pair is a * 2^32 + b."""
     found = [np.zeros((3, 0), np.int64)]
@@ -219,7 +227,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     of its first id is linked by more.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             pair, n = np.unique(_counted(batch)[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
 
@@ -254,7 +262,7 @@ def link_scores(aligned: DataFrame, table_pairs: int = TABLE_PAIRS) -> DataFrame
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row with the sums over each row's frequent pairs, and one for each other pair."""
         pairs, numbers, best = shared.value
-        for batch in batches:
+        for batch in _parts(batches):
             row, pair, n = _counted(batch)
             at = np.minimum(np.searchsorted(pairs, pair), max(len(pairs) - 1, 0))
             there = pairs[at] == pair if len(pairs) else np.zeros(len(pair), bool)

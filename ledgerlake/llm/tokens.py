@@ -8,6 +8,7 @@ back wherever it stands.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import cache, cached_property
@@ -24,7 +25,10 @@ from ledgerlake.llm.words import pieces
 #: How sentencepiece writes a space.
 MARK = "▁"
 #: Texts whose distinct words are looked up in one table have about so many bytes.
-TABLE_BYTES = 16_000_000
+TABLE_BYTES = 4_000_000
+#: How byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LATIN = re.compile("[\\x20-\\x7e\\n\u00a1-\u024f]*").fullmatch
 
 
 def ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -167,8 +171,28 @@ class BytePairTokenizer(Tokenizer):
         model.encode_special_tokens = True
         return model
 
+    @cached_property
+    def ranked(self):
+        """The same vocabulary by ranks, which is faster; None if its merges don't stand in the order of their ids."""
+        import tiktoken
+        definition = json.loads(self.contents)
+        vocabulary = definition["model"]["vocab"]
+        made = [vocabulary["".join(merge.split(" ") if isinstance(merge, str) else merge)] for merge in definition["model"]["merges"]]
+        if made != sorted(made) or definition["normalizer"] or not definition["pre_tokenizer"].get("use_regex"):
+            return None
+        special = {token["id"] for token in definition["added_tokens"]}
+        return tiktoken.Encoding("ranked", pat_str=SPLIT, special_tokens={}, mergeable_ranks={
+            name: i for i, name in enumerate(self.token_bytes) if i not in special})
+
     def segment(self, words: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.model.encode_batch(words, add_special_tokens=False)]
+        # The libraries may know different versions of Unicode, which agree on Latin letters.
+        found = [self.ranked.encode_ordinary(w) if LATIN(w) else None for w in words] if self.ranked else [None] * len(words)
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        for part in range(0, len(rest), 10_000):
+            some = rest[part:part + 10_000]
+            for i, encoding in zip(some, self.model.encode_batch([words[i] for i in some], add_special_tokens=False)):
+                found[i] = encoding.ids
+        return found
 
     @cached_property
     def token_bytes(self) -> list[bytes]:
@@ -216,8 +240,11 @@ def decoded(table: DataFrame, model_file: str, ids_col: str = "ids", text_col: s
 
     @F.arrow_udf("string")
     def text_of(ids: pa.Array) -> pa.Array:
-        rows = ids.to_pylist()
-        texts = tokenizer.model.decode([row or [] for row in rows], num_threads=1)
-        return pa.array([None if row is None else text for row, text in zip(rows, texts)], pa.string())
+        found = []
+        for i in range(0, len(ids), 500):
+            rows = ids.slice(i, 500).to_pylist()
+            texts = tokenizer.model.decode([row or [] for row in rows], num_threads=1)
+            found.append(pa.array([None if row is None else text for row, text in zip(rows, texts)], pa.string()))
+        return pa.concat_arrays(found) if found else pa.array([], pa.string())
 
     return table.withColumn(text_col, text_of(ids_col))
