@@ -25,12 +25,14 @@ from ledgerlake.session import new_workspace
 
 #: Longer texts are dealt out in ranges of about so many characters.
 RANGE_CHARS = 50_000
+#: Bytes of text that a task aligns at once.
+PIECE_BYTES = 2_000_000
 #: Fragments that are put together at once.
 BRANCHES = 8
 #: Most pairs of ids whose counts are broadcast (17 bytes each); the others are joined.
 TABLE_PAIRS = 1 << 20
 #: Pairs of tokens that are looked at at once.
-_LINKS = 1 << 20
+_LINKS = 1 << 19
 
 # Both tokenizers can be cut before a space behind a visible character, the first one also before such marks.
 _CUT_B = re.compile(r"(?<=[!-~])(?= )")
@@ -49,10 +51,9 @@ def aligned_batch(texts: pa.Array, a: Tokenizer, b: Tokenizer) -> list[pa.Array]
     marked = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), pc.fill_null(texts.cast(pa.large_string()), ""),
                                          pa.scalar(" ", pa.large_string()))
     right = pc.greater(pc.binary_length(marked), 1).to_numpy(zero_copy_only=False)
-    found = [t.encode(marked, "") for t in (a, b)]
-    for t, (ids, count) in zip((a, b), found):
-        right = right & t.spell(ids, count, marked)
-    found = [(ids[np.repeat(right, count)], np.where(right, count, 0)) for ids, count in found]
+    found = [t.encode_exactly(marked) for t in (a, b)]
+    right = right & found[0][2] & found[1][2]
+    found = [(ids[np.repeat(right, count)], np.where(right, count, 0)) for ids, count, _ in found]
     ends = [np.cumsum(t.byte_table[2][ids]) for t, (ids, _) in zip((a, b), found)]
     cuts = np.intersect1d(*ends, assume_unique=True)
     sizes = [np.diff(np.searchsorted(e, cuts, "right"), prepend=0) for e in ends]
@@ -98,12 +99,12 @@ def _long_texts(rows: DataFrame, a: Tokenizer, b: Tokenizer, longest: int, range
                     at = [x + len(part.encode()) for x, part in zip(at, parts)]
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "a_text"):
+        for piece in pieces(batches, "a_text", PIECE_BYTES):
             right, columns, ends = np.ones(piece.num_rows, bool), {}, []
             for side, t in (("a", a), ("b", b)):
                 texts = piece.column(f"{side}_text").cast(pa.large_string())
-                ids, count = t.encode(texts, "")
-                right &= t.spell(ids, count, texts)
+                ids, count, exact = t.encode_exactly(texts)
+                right &= exact
                 size = t.byte_table[2][ids]
                 begin = np.cumsum(sums(size, count)) - sums(size, count)
                 end = np.cumsum(size) + np.repeat(piece.column(f"{side}_from").to_numpy() - begin, count)
@@ -160,7 +161,7 @@ def aligned_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_col: str
     long_ = F.coalesce(F.length("text") > range_chars, F.lit(False))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, piece_bytes=PIECE_BYTES):
             yield pa.RecordBatch.from_arrays([piece.column("id"), *aligned_batch(piece.column("text"), a, b)],
                                              ["id", "a", "b", "a_sizes", "b_sizes"])
 

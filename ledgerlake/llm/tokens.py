@@ -91,6 +91,10 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array, before: str = " ") -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each with ``before`` in front, one after another; and how many each text has."""
+        return self.encode_exactly(texts, before, check=False)[:2]
+
+    def encode_exactly(self, texts: pa.Array, before: str = "", check: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``encode``, and whether the ids of each text stand for exactly its bytes."""
         if self.splits:
             words, per_text = marked_words(texts, before)
         else:
@@ -101,7 +105,9 @@ class Tokenizer:
         ids = np.fromiter(chain.from_iterable(segmented), np.int32, int(length.sum()))
         which = table.indices.to_numpy()
         count = length[which]
-        return ids[ranges((np.cumsum(length) - length)[which], count)], sums(count, per_text)
+        wrong = ~self.spell(table.dictionary, ids, length) if check else np.zeros(len(length), bool)
+        return (ids[ranges((np.cumsum(length) - length)[which], count)], sums(count, per_text),
+                sums(wrong[which].astype(np.int64), per_text) == 0)
 
     @cached_property
     def token_bytes(self) -> list[bytes]:
@@ -114,15 +120,15 @@ class Tokenizer:
         length = np.fromiter(map(len, self.token_bytes), np.int64, len(self.token_bytes))
         return np.frombuffer(b"".join(self.token_bytes), np.uint8), np.cumsum(length) - length, length
 
-    def spell(self, ids: np.ndarray, count: np.ndarray, texts: pa.Array) -> np.ndarray:
-        """Whether the ids of each text stand for exactly its bytes; ``texts`` has no nulls."""
-        data, start, length = self.byte_table
-        size = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-        right = sums(length[ids], count) == size
-        ids = ids[np.repeat(right, count)]
-        joined = b"".join(texts.filter(pa.array(right)).cast(pa.large_binary()).to_pylist())
-        differs = np.flatnonzero(data[ranges(start[ids], length[ids])] != np.frombuffer(joined, np.uint8))
-        right[np.flatnonzero(right)[np.searchsorted(np.cumsum(size[right]), differs, "right")]] = False
+    def spell(self, words: pa.Array, ids: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Whether the ids of each word stand for exactly its bytes."""
+        data, start, size = self.byte_table
+        given = pc.binary_length(words).to_numpy(zero_copy_only=False)
+        right = sums(size[ids], length) == given
+        ids = ids[np.repeat(right, length)]
+        joined = b"".join(words.filter(pa.array(right)).cast(pa.large_binary()).to_pylist())
+        differs = np.flatnonzero(data[ranges(start[ids], size[ids])] != np.frombuffer(joined, np.uint8))
+        right[np.flatnonzero(right)[np.searchsorted(np.cumsum(given[right]), differs, "right")]] = False
         return right
 
 
@@ -147,8 +153,6 @@ class PieceTokenizer(Tokenizer):
 
     def encode(self, texts: pa.Array, before: str = " ") -> tuple[np.ndarray, np.ndarray]:
         ids, count = super().encode(texts, before)
-        if not before:
-            return ids, count
         empty = pc.equal(pc.fill_null(pc.binary_length(texts), 0), 0).to_numpy(zero_copy_only=False)
         ids = np.delete(ids, (np.cumsum(count) - count)[empty])
         return ids, np.where(empty, 0, count)
