@@ -25,8 +25,8 @@ from ledgerlake.session import new_workspace
 
 #: Longer texts are dealt out in ranges of about so many characters.
 RANGE_CHARS = 50_000
-#: Bytes of text that a task aligns at once.
-PIECE_BYTES = 2_000_000
+#: Rows of token lists that go to a Python worker at once.
+LIST_ROWS = 500
 #: Fragments that are put together at once.
 BRANCHES = 8
 #: Most pairs of ids whose counts are broadcast (17 bytes each); the others are joined.
@@ -99,7 +99,7 @@ def _long_texts(rows: DataFrame, a: Tokenizer, b: Tokenizer, longest: int, range
                     at = [x + len(part.encode()) for x, part in zip(at, parts)]
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "a_text", PIECE_BYTES):
+        for piece in pieces(batches, "a_text"):
             right, columns, ends = np.ones(piece.num_rows, bool), {}, []
             for side, t in (("a", a), ("b", b)):
                 texts = piece.column(f"{side}_text").cast(pa.large_string())
@@ -161,7 +161,7 @@ def aligned_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_col: str
     long_ = F.coalesce(F.length("text") > range_chars, F.lit(False))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, piece_bytes=PIECE_BYTES):
+        for piece in pieces(batches):
             yield pa.RecordBatch.from_arrays([piece.column("id"), *aligned_batch(piece.column("text"), a, b)],
                                              ["id", "a", "b", "a_sizes", "b_sizes"])
 
@@ -221,6 +221,17 @@ def _counted(table: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return row, pair, n
 
 
+def written_in_short_batches(frame: DataFrame) -> DataFrame:
+    """``frame`` checkpointed, with LIST_ROWS rows a batch for its Python functions: rows with many tokens are long."""
+    conf, name = frame.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(name)
+    conf.set(name, str(LIST_ROWS))
+    try:
+        return frame.checkpoint()
+    finally:
+        conf.set(name, before)
+
+
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """(pair, n, best) for each pair of ids that is linked anywhere.
 
@@ -232,8 +243,9 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
             pair, n = np.unique(_counted(batch)[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
 
-    counts = (aligned.select("a", "b", "a_sizes", "b_sizes").mapInArrow(count, "pair long, n long")
-              .groupBy("pair").agg(F.sum("n").alias("n")).withColumn("a", F.shiftright("pair", 32)).checkpoint())
+    counts = written_in_short_batches(
+        aligned.select("a", "b", "a_sizes", "b_sizes").mapInArrow(count, "pair long, n long")
+        .groupBy("pair").agg(F.sum("n").alias("n")).withColumn("a", F.shiftright("pair", 32)))
     # One row for each id of a vocabulary.
     highest = F.broadcast(counts.groupBy("a").agg(F.max("n").alias("highest")))
     return counts.join(highest, "a").select("pair", "n", (F.col("n") == F.col("highest")).alias("best"))
@@ -278,7 +290,7 @@ def link_scores(aligned: DataFrame, table_pairs: int = TABLE_PAIRS) -> DataFrame
                 ["key", "pair", "n_links", "n_best", "count_sum"])
 
     kind = "key long, pair long, n_links long, n_best long, count_sum long"
-    found = aligned.select("key", "a", "b", "a_sizes", "b_sizes").mapInArrow(look_up, kind).checkpoint()
+    found = written_in_short_batches(aligned.select("key", "a", "b", "a_sizes", "b_sizes").mapInArrow(look_up, kind))
     others = found.filter("pair IS NOT NULL").join(counts.filter(F.col("n") < least), "pair").select(
         "key", "n_links", F.when(F.col("best"), F.col("n_links")).otherwise(0).alias("n_best"),
         (F.col("n_links") * F.col("n")).alias("count_sum"))

@@ -125,9 +125,10 @@ def aligned_documents(spark: SparkSession, folder: str, tokenizers: str | None =
                                        f"{files}/piece_bpe_32k.model")
     text = alignment.groups_text("a", "b", "a_sizes", "b_sizes")
     size = lambda name: F.size(name).cast("long")
-    rows = aligned.select("key", F.col("id").alias("doc_id"), size("a").alias("n_a"), size("b").alias("n_b"),
-                          size("a_sizes").alias("n_groups"), text.alias("text"))
+    rows = alignment.written_in_short_batches(aligned.select(
+        "key", F.col("id").alias("doc_id"), size("a").alias("n_a"), size("b").alias("n_b"), size("a_sizes").alias("n_groups"),
+        text.alias("text")).withColumn("groups_sha256", F.when(F.col("text") == "", "").otherwise(F.sha2("text", 256))).drop("text"))
     scores = alignment.link_scores(aligned)
     return rows.join(scores, "key", "left").select(
         "doc_id", "n_a", "n_b", "n_groups", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")],
-        F.when(F.col("text") == "", "").otherwise(F.sha2("text", 256)).alias("groups_sha256"))
+        "groups_sha256")
