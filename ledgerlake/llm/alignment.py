@@ -25,8 +25,10 @@ from ledgerlake.session import new_workspace
 
 #: Longer texts are dealt out in ranges of about so many characters.
 RANGE_CHARS = 50_000
+#: Bytes of text that a task aligns at once.
+PIECE_BYTES = 1_500_000
 #: Rows of token lists that go to a Python worker at once.
-LIST_ROWS = 500
+LIST_ROWS = 200
 #: Fragments that are put together at once.
 BRANCHES = 8
 #: Most pairs of ids whose counts are broadcast (17 bytes each); the others are joined.
@@ -99,7 +101,7 @@ def _long_texts(rows: DataFrame, a: Tokenizer, b: Tokenizer, longest: int, range
                     at = [x + len(part.encode()) for x, part in zip(at, parts)]
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "a_text"):
+        for piece in pieces(batches, "a_text", PIECE_BYTES):
             right, columns, ends = np.ones(piece.num_rows, bool), {}, []
             for side, t in (("a", a), ("b", b)):
                 texts = piece.column(f"{side}_text").cast(pa.large_string())
@@ -161,7 +163,7 @@ def aligned_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_col: str
     long_ = F.coalesce(F.length("text") > range_chars, F.lit(False))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, piece_bytes=PIECE_BYTES):
             yield pa.RecordBatch.from_arrays([piece.column("id"), *aligned_batch(piece.column("text"), a, b)],
                                              ["id", "a", "b", "a_sizes", "b_sizes"])
 
