@@ -124,8 +124,8 @@ def join_roster_files(spark: SparkSession, folder: str) -> DataFrame:
     """Statement rows of institutions on their month's roster."""
     land = landing(spark, folder)
     roster = catalogs.roster_records(land).select("period", "institution_id")
-    rows = statements.union_statements(land)
-    return (rows.join(roster, ["period", "institution_id"], "left_semi")
+    files = statements.statement_files(land).join(roster, ["period", "institution_id"], "left_semi")
+    return (statements.union_statements(land, files=files)
             .select("delivery_id", "line_no", "period", "institution_id", "account_id", "amount"))
 
 

@@ -10,8 +10,9 @@ from ledgerlake.jobs.common import landing, last_month
 from ledgerlake.operators import merge as merges
 from ledgerlake.operators.mapping import map_columns as map_to_contract
 from ledgerlake.operators.profiling import profile_table as profile_frame
-from ledgerlake.plans import contracts
+from ledgerlake.plans import contracts, declared
 from ledgerlake.plans.classification import Classification
+from ledgerlake.plans.declared import CLASSIFICATION_HISTORY, Declaration
 from ledgerlake.plans.masters import SPECS, MasterReplay, replay
 from ledgerlake.plans.snapshots import SnapshotLoad
 from ledgerlake.session import new_workspace
@@ -308,3 +309,13 @@ def profile_table(spark: SparkSession, folder: str) -> DataFrame:
     land = landing(spark, folder)
     feed = catalogs.business_line_feed(land).select("period", "business_line_id", "name")
     return profile_frame(feed, ["business_line_id", "name"], group_cols=("period",))
+
+
+def load_declared_table(spark: SparkSession, folder: str, table: Declaration = CLASSIFICATION_HISTORY) -> DataFrame:
+    """A table loaded from its declaration, by default the history of account classifications.
+
+    Parent tables are the masters after every month's load.
+    """
+    land = landing(spark, folder)
+    parents = {p.table: replay(land, p.table).final() for p in table.parents}
+    return declared.load_declared_table(land, table, parents, new_workspace(spark, table.name))

@@ -66,9 +66,9 @@ class LedgerLoad:
         """Ledger rows aggregated per (period, institution, account, delivery) with
         the counts every row check needs, from a single pass over the rows.
 
-        Foreign keys become flags by left joins against the month's snapshots
-        (one row per key).  The aggregation combines map-side, so a key repeated
-        on a large share of the rows never lands whole in one task; the
+        Foreign keys are looked up afterwards, the institution once per file and
+        the account once per key.  The aggregation combines map-side, so a key
+        repeated on a large share of the rows never lands whole in one task; the
         per-key and per-file roll-ups both read this one aggregated frame.
         """
         rows = self.rows()
@@ -79,14 +79,16 @@ class LedgerLoad:
                 .withColumn("_in_roster", F.lit(True)))
         acc = (self.accounts_month.snapshot().select("period", "account_id").distinct()
                .withColumn("_in_chart", F.lit(True)))
-        flagged = (rows.join(inst, ["period", "institution_id"], "left")
-                   .join(acc, ["period", "account_id"], "left"))
-        return flagged.groupBy("period", "institution_id", "account_id", "delivery_id").agg(
+        counts = rows.groupBy("period", "institution_id", "account_id", "delivery_id").agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(any_null).alias("nulls"),
-            F.count_if(F.length("account_id") != 7).alias("bad_accounts"),
-            F.count_if(F.col("_in_roster").isNull()).alias("institution_orphans"),
-            F.count_if(F.col("account_id").isNotNull() & F.col("_in_chart").isNull()).alias("account_orphans"))
+            F.count_if(F.length("account_id") != 7).alias("bad_accounts"))
+        listed = self.files().join(inst, ["period", "institution_id"], "left").select("delivery_id", "_in_roster")
+        orphans = lambda missing: F.when(missing, F.col("n")).otherwise(0)
+        return (counts.join(self.landing.per_file(listed), "delivery_id", "left")
+                .join(acc, ["period", "account_id"], "left")
+                .withColumns({"institution_orphans": orphans(F.col("_in_roster").isNull()),
+                              "account_orphans": orphans(F.col("account_id").isNotNull() & F.col("_in_chart").isNull())}))
 
     @cached_property
     def status_rows(self) -> list:

@@ -198,7 +198,8 @@ def composite_parents(landing: Landing):
 def dq_foreign_key_composite(landing: Landing, rows: DataFrame | None = None) -> DataFrame:
     rows = union_statements(landing) if rows is None else rows
     inst, acc = composite_parents(landing)
-    a = (rows.join(inst, ["period", "institution_id"], "left_anti")
+    unlisted = statement_files(landing).join(inst, ["period", "institution_id"], "left_anti").select("delivery_id")
+    a = (rows.join(landing.per_file(unlisted), "delivery_id", "left_semi")
          .select("delivery_id", "line_no", "period", F.lit("institution_month").alias("relationship"),
                  F.col("institution_id").alias("value")))
     b = (rows.join(acc, ["period", "account_id"], "left_anti")
@@ -209,12 +210,20 @@ def dq_foreign_key_composite(landing: Landing, rows: DataFrame | None = None) ->
 
 def with_parent_flags(landing: Landing, rows: DataFrame) -> DataFrame:
     """Ledger rows with ``_in_roster`` and ``_in_chart`` flags (null when the same
-    month's roster or chart lacks the row's institution or account)."""
+    month's roster or chart lacks the row's institution or account).  Whether an
+    institution is on the roster is decided once per file."""
     inst, acc = composite_parents(landing)
-    return (rows.join(inst.withColumn("_in_roster", F.lit(True)), ["period", "institution_id"], "left")
+    listed = (statement_files(landing).join(inst, ["period", "institution_id"], "left_semi")
+              .select("delivery_id", F.lit(True).alias("_in_roster")))
+    return (rows.join(landing.per_file(listed), "delivery_id", "left")
             .join(acc.withColumn("_in_chart", F.lit(True)), ["period", "account_id"], "left"))
 
 
+def calendar(landing: Landing) -> DataFrame:
+    """The calendar months of the data (column period), with or without rows."""
+    return landing.spark.createDataFrame([(m,) for m in landing.months], "period string")
+
+
 def dq_tolerance(landing: Landing, max_rows: int = 10, max_fraction: float = 0.01) -> DataFrame:
     """Per month and same-month relationship: failing rows, all rows, and whether
     the failures exceed the tolerance; one pass over the ledger rows."""
@@ -224,6 +233,7 @@ def dq_tolerance(landing: Landing, max_rows: int = 10, max_fraction: float = 0.0
                                         F.count_if(F.col("_in_chart").isNull()).alias("_f_acc"))
     items = F.array(F.struct(F.lit("institution_month").alias("rule"), F.col("_f_inst").alias("failed")),
                     F.struct(F.lit("account_month").alias("rule"), F.col("_f_acc").alias("failed")))
+    per = calendar(landing).join(per, "period", "left").fillna(0, ["total", "_f_inst", "_f_acc"])
     out = per.select("period", "total", F.inline(items))
     failed = F.col("failed").cast("bigint")
     return out.select("period", "rule", failed.alias("failed"), "total",
@@ -297,20 +307,21 @@ def dq_results(landing: Landing) -> DataFrame:
     totals = key_counts.groupBy("period").agg(F.sum("n").alias("total"))
     file_counts = key_counts.groupBy("delivery_id").agg(F.sum("n").alias("rows"))
     spark = landing.spark
-    row_rules = [r for r in RULE_META if r not in ("row_count", "header_key")]
     meta = spark.createDataFrame([(r, *RULE_META[r]) for r in RULE_META],
                                  "rule string, description string, error_code string, severity string")
-    row_grid = (totals.select("period", "total", F.explode(F.array(*[F.lit(r) for r in row_rules])).alias("rule"))
-                .join(meta, "rule"))
-    row_res = row_grid.join(failed, ["period", "rule"], "left")
     rc = dq_row_count(landing, counts=file_counts)
     rc_res = rc.groupBy("period").agg(F.count_if(~F.col("passed")).alias("failed"),
                                       F.count(F.lit(1)).alias("total")).withColumn("rule", F.lit("row_count"))
     h = control_headers(landing)
     hk = h.groupBy("period").agg(F.count_if(~F.col("header_code").eqNullSafe(F.col("path_code"))).alias("failed"),
                                  F.count(F.lit(1)).alias("total")).withColumn("rule", F.lit("header_key"))
-    file_res = rc_res.unionByName(hk).join(meta, "rule")
-    out = row_res.unionByName(file_res)
+    # Every month has a row for every rule, also a month without ledger rows or files.
+    grid = (calendar(landing).select("period", F.explode(F.array(*[F.lit(r) for r in RULE_META])).alias("rule"))
+            .join(F.broadcast(meta), "rule"))
+    checked = (failed.withColumn("total", F.lit(None).cast("bigint")).unionByName(rc_res).unionByName(hk)
+               .withColumnRenamed("total", "_checked"))
+    out = (grid.join(checked, ["period", "rule"], "left").join(totals, "period", "left")
+           .withColumn("total", F.coalesce("_checked", F.when(~F.col("rule").isin("row_count", "header_key"), F.col("total")), F.lit(0))))
     failed_c = F.coalesce("failed", F.lit(0)).cast("bigint")
     return out.select("period", "rule", "description", "error_code", failed_c.alias("failed"),
                       F.col("total").cast("bigint").alias("total"),

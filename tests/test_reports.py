@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ledgerlake.plans import reports
-from tests.builders import make_landing, money
+from tests.builders import b1_line, make_landing, money
 
 
 def landing_with_dirty_ledger(spark):
@@ -70,3 +70,20 @@ def test_late_and_resent_files(spark):
     ])
     row = reports.late_deliveries(land).collect()[0]
     assert (row["files"], row["on_time"], row["late"], row["resent"]) == (2, 1, 1, 1)
+
+
+def test_a_month_without_ledger_rows_has_its_rule_rows(spark):
+    land = make_landing(spark, [
+        (1, "statements/202301/b1202301001.txt", 1, ["001\tBank", b1_line("1000000", *[money(1)] * 4)]),
+        (2, "statements/202301/instructions/ROSTER.TXT", 1, ["001\tBank"]),
+        (3, "statements/202301/CHART-ACCOUNTS.TXT", 1, ["2023\t1\t2000000\tOther"]),
+        (4, "statements/202303/CHART-ACCOUNTS.TXT", 60, ["2023\t3\t2000000\tOther"])])
+    got = {(r.period, r.rule): (r.failed, r.total, r.fired) for r in reports.dq_tolerance(land).collect()}
+    assert got == {("2023-01-01", "institution_month"): (0, 1, False), ("2023-01-01", "account_month"): (1, 1, True),
+                   **{(p, rule): (0, 0, False) for p in ("2023-02-01", "2023-03-01") for rule in ("institution_month", "account_month")}}
+    results = {(r.period, r.rule): (r.failed, r.total, r.is_error) for r in reports.dq_results(land).collect()}
+    assert len(results) == 3 * len(reports.RULE_META)
+    assert results["2023-01-01", "foreign_key:account_month"] == (1, 1, True)
+    assert results["2023-01-01", "primary_key"] == (0, 1, False) and results["2023-01-01", "header_key"] == (0, 1, False)
+    assert results["2023-01-01", "row_count"] == (4, 4, True), "one file is too short and three are missing"
+    assert {v for (p, _), v in results.items() if p != "2023-01-01"} == {(0, 0, False)}
