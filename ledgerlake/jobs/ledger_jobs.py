@@ -15,21 +15,25 @@ from ledgerlake.sinks.parquet import read_table, replace_partitions
 from ledgerlake.sources.statements import union_statements
 
 
-def load_ledger(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
-    """One month of every roster institution's statements into the ledger, all or nothing."""
+def load_ledger(spark: SparkSession, folder: str, period: str | None = None, file_bounds: dict | None = None) -> DataFrame:
+    """One month of every roster institution's statements into the ledger, all or nothing.
+
+    ``file_bounds`` gives each family's fewest and most data lines of a file (None: no bound), here and in the jobs
+    below; by default a file needs one.
+    """
     land = landing(spark, folder)
     period = period or last_month(land)
     path = f"{new_workspace(spark, 'load_ledger')}/ledger_month"
-    return ledger_plan.load_ledger(land, period, table_path=path)
+    return ledger_plan.load_ledger(land, period, table_path=path, file_bounds=file_bounds)
 
 
 def backfill_ledger(spark: SparkSession, folder: str, first: str | None = None,
-                    count: int | None = None) -> DataFrame:
+                    count: int | None = None, file_bounds: dict | None = None) -> DataFrame:
     """Consecutive months of the ledger, stopping at the first month that fails."""
     land = landing(spark, folder)
     ws = new_workspace(spark, "backfill_ledger")
     path = f"{ws}/ledger_month"
-    job, written = ledger_plan.backfill(land, first, count, table_path=path)
+    job, written = ledger_plan.backfill(land, first, count, table_path=path, file_bounds=file_bounds)
     job.status().write.mode("overwrite").parquet(f"{ws}/month_status")
     return read_table(spark, path, LEDGER_MONTH.schema)
 
@@ -81,11 +85,11 @@ def scan_table_periods(spark: SparkSession, folder: str, periods=None) -> DataFr
         "period", "institution_id", "account_id", "origin", "amount")
 
 
-def monthly_close(spark: SparkSession, folder: str, period: str | None = None) -> DataFrame:
+def monthly_close(spark: SparkSession, folder: str, period: str | None = None, file_bounds: dict | None = None) -> DataFrame:
     """One month through the institution, roster, account, chart and ledger loads."""
     land = landing(spark, folder)
     period = period or last_month(land)
-    return close_month(land, period, workspace=new_workspace(spark, "monthly_close"))
+    return close_month(land, period, workspace=new_workspace(spark, "monthly_close"), file_bounds=file_bounds)
 
 
 def load_with_rules(spark: SparkSession, folder: str, row_rules=ledger_rules.ROW_RULES,

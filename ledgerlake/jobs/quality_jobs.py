@@ -13,9 +13,9 @@ from ledgerlake.session import new_workspace
 from ledgerlake.sources.statements import union_statements
 
 
-def dq_row_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Data lines of each expected or sent statement file against its family's bounds."""
-    return reports.dq_row_count(landing(spark, folder))
+def dq_row_count(spark: SparkSession, folder: str, file_bounds: dict | None = None) -> DataFrame:
+    """Data lines of each expected or sent statement file against its family's bounds (fewest, most; None: no bound)."""
+    return reports.dq_row_count(landing(spark, folder), file_bounds)
 
 
 def dq_header_key(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,13 +18,17 @@ from ledgerlake.functions.periods import is_january, month_sequence, shift_perio
 PAIR = ("institution_id", "account_id")
 
 
-def monthly_sums(ledger: DataFrame) -> DataFrame:
-    """(institution_id, account_id, period, amount) summed per month (nulls add nothing)."""
-    return ledger.groupBy(*PAIR, "period").agg(sum_amount(F.col("amount")).alias("amount"))
+def monthly_sums(ledger: DataFrame, origins=None) -> DataFrame:
+    """(institution_id, account_id, period, amount, wanted) summed per month (nulls add nothing).
+
+    ``wanted`` tells whether any row has one of ``origins`` (all rows do by default).
+    """
+    wanted = F.lit(True) if origins is None else F.col("origin").isin(list(origins))
+    return ledger.groupBy(*PAIR, "period").agg(sum_amount(F.col("amount")).alias("amount"), F.max(wanted).alias("wanted"))
 
 
-def period_spine(ledger: DataFrame, last_period: str | None = None) -> DataFrame:
-    """Dense grid with current and previous calendar month amounts.
+def period_spine(ledger: DataFrame, last_period: str | None = None, origins=None) -> DataFrame:
+    """Dense grid with current and previous calendar month amounts, of pairs with a row of ``origins`` if given.
 
     Rows are first summed per (pair, month) with map-side combining; each
     pair then gathers its month sums into a map (at most one entry per
@@ -33,7 +37,7 @@ def period_spine(ledger: DataFrame, last_period: str | None = None) -> DataFrame
     ledger's last month), looking up the month and the month before.  Two
     shuffles, no joins.
     """
-    sums = monthly_sums(ledger)
+    sums = monthly_sums(ledger, origins)
     if last_period is None:
         row = sums.agg(F.max("period").alias("m")).first()
         last_period = row["m"] if row else None
@@ -43,7 +47,8 @@ def period_spine(ledger: DataFrame, last_period: str | None = None) -> DataFrame
                            zero.alias("amount_cur"), zero.alias("amount_prev")).limit(0)
     per_pair = sums.groupBy(*PAIR).agg(
         F.min("period").alias("_first"),
-        F.map_from_entries(F.collect_list(F.struct("period", "amount"))).alias("_m"))
+        F.map_from_entries(F.collect_list(F.struct("period", "amount"))).alias("_m"),
+        F.max("wanted").alias("_wanted")).filter("_wanted")
     grid = per_pair.select(*PAIR, "_m", F.explode(month_sequence(F.col("_first"), F.lit(last_period))).alias("period"))
     prev = shift_period(F.col("period"), -1)
     return grid.select(*PAIR, "period", prev.alias("prev_period"),
@@ -51,10 +56,6 @@ def period_spine(ledger: DataFrame, last_period: str | None = None) -> DataFrame
                        F.coalesce(F.try_element_at("_m", prev), zero).alias("amount_prev"))
 
 
-def pairs_of_origin(ledger: DataFrame, origins) -> DataFrame:
-    return ledger.where(F.col("origin").isin(list(origins))).select(*PAIR).distinct()
-
-
 def delta_stock(spine: DataFrame) -> DataFrame:
     """Balance to monthly movement: cur - prev in every month, January included."""
     return spine.select(*PAIR, "period", (F.col("amount_cur") - F.col("amount_prev")).try_cast(AMOUNT_TYPE)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.periods import add_months
@@ -22,8 +22,10 @@ from ledgerlake.sinks.parquet import read_table, replace_partitions
 from ledgerlake.sources.landing import STATEMENT_FAMILIES, Landing
 from ledgerlake.sources.statements import control_headers, statement_files, union_statements
 
-# Accepted data lines per statement file, per family (inclusive).
+# Usual data lines per statement file, per family (inclusive); the row-count report compares files with them.
 DEFAULT_FILE_BOUNDS = {"b1": (10, 1000), "r1": (10, 1000), "c1": (10, 1000), "c2": (1, 1000)}
+# What a load accepts by default: files grow with the accounts on the charts, so there is no upper bound.
+LOAD_FILE_BOUNDS = {family: (1, None) for family in STATEMENT_FAMILIES}
 LEDGER_COLUMNS = LEDGER_MONTH.names
 
 
@@ -32,6 +34,11 @@ def bounds_frame(spark, bounds: dict) -> DataFrame:
                                  "family string, min_rows bigint, max_rows bigint")
 
 
+def within_bounds(rows: Column) -> Column:
+    """Whether a number of rows lies between the columns min_rows and max_rows; null is no bound."""
+    return F.coalesce(rows >= F.col("min_rows"), F.lit(True)) & F.coalesce(rows <= F.col("max_rows"), F.lit(True))
+
+
 class LedgerLoad:
     """Load checks and rows of the ledger for a list of months."""
 
@@ -39,7 +46,7 @@ class LedgerLoad:
                  institutions_month: SnapshotLoad | None = None, accounts_month: SnapshotLoad | None = None):
         self.landing = landing
         self.months = sorted(months)
-        self.file_bounds = dict(DEFAULT_FILE_BOUNDS if file_bounds is None else file_bounds)
+        self.file_bounds = dict(LOAD_FILE_BOUNDS if file_bounds is None else file_bounds)
         self.institutions_month = institutions_month or SnapshotLoad(landing, "institution", self.months)
         self.accounts_month = accounts_month or SnapshotLoad(landing, "account", self.months)
 
@@ -109,8 +116,7 @@ class LedgerLoad:
         per_file = (files.join(counts, "delivery_id", "left")
                     .join(F.broadcast(bounds_frame(spark, self.file_bounds)), F.col("kind") == F.col("family"), "left")
                     .select("period", F.coalesce("rows", F.lit(0)).alias("rows"), "min_rows", "max_rows"))
-        bad_counts = (per_file.where(~F.coalesce(F.col("rows").between(F.col("min_rows"), F.col("max_rows")),
-                                                 F.lit(True)))
+        bad_counts = (per_file.where(~within_bounds(F.col("rows")))
                       .groupBy("period").agg(F.count(F.lit(1)).alias("bad_counts")))
         headers = control_headers(self.landing, files)
         bad_headers = (headers.where(~F.col("header_code").eqNullSafe(F.col("path_code")))

@@ -15,7 +15,7 @@ from ledgerlake.functions.amounts import AMOUNT_TYPE
 from ledgerlake.functions.periods import period_of
 from ledgerlake.operators.quality import ERROR, WARNING, length_rules, tolerance_fired
 from ledgerlake.plans.contracts import LEDGER_MONTH
-from ledgerlake.plans.ledger import DEFAULT_FILE_BOUNDS, bounds_frame
+from ledgerlake.plans.ledger import DEFAULT_FILE_BOUNDS, bounds_frame, within_bounds
 from ledgerlake.plans.measures import two_periods
 from ledgerlake.sources import catalogs
 from ledgerlake.sources.landing import STATEMENT_FAMILIES, Landing
@@ -86,7 +86,7 @@ def dq_row_count(landing: Landing, bounds: dict | None = None, counts: DataFrame
            .join(bounds_frame(landing.spark, bounds), "family", "left"))
     rows = F.coalesce("rows", F.lit(0)).cast("bigint")
     return out.select("period", "institution_id", "family", rows.alias("rows"), "min_rows", "max_rows",
-                      F.coalesce(rows.between(F.col("min_rows"), F.col("max_rows")), F.lit(False)).alias("passed"))
+                      within_bounds(rows).alias("passed"))
 
 
 def dq_header_key(landing: Landing) -> DataFrame:
