@@ -28,14 +28,15 @@ def _halves(words: Column, n: Column, edit_words: int) -> Column:
 
     If one word differs, one half is untouched.  For a pair of unequal lengths
     the halves are those of the shorter line, so each line has the halves for
-    its own length and for one word less.
+    its own length and for one word less.  The two lowest bits of a hash tell
+    which half it is and whether the line is the longer one.
     """
     halves = []
     for longer, m in ((False, n), (True, n - 1)):
         half = F.floor(m / 2).cast("int")
         for late, part in ((True, F.slice(words, F.lit(1), half)), (False, F.slice(words, n - (m - half) + 1, m - half))):
-            halves.append(F.when(m >= edit_words, F.struct(
-                F.xxhash64(m, F.lit(late), part).alias("part"), F.lit(longer).alias("longer"), F.lit(late).alias("late"))))
+            halves.append(F.when(m >= edit_words, F.xxhash64(m, F.lit(late), part).bitwiseAND(F.lit(-4)).bitwiseOR(
+                F.lit(2 * late + longer))))
     return F.array_compact(F.array(*halves))
 
 
@@ -48,53 +49,76 @@ def _one_word_apart(a: Column, b: Column) -> Column:
     return F.when(at == 0, True).otherwise((F.size(long_) - F.size(short) <= 1) & same_rest)
 
 
+def _of_kept(pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (first, other) whose other line stays.
+
+    A line goes if the earlier line that it resembles stays, so counted from a
+    line that resembles no earlier one every second line of a chain goes.  Each
+    turn doubles the way that is looked back.
+    """
+    way = pairs.select("first", "other", F.col("other").alias("back"), F.lit(True).alias("odd")).checkpoint()
+    while True:
+        step = way.select(F.col("first").alias("back"), F.col("back").alias("further"), F.col("odd").alias("more"))
+        longer = way.join(step, "back", "left").select(
+            "first", "other", F.coalesce("further", "back").alias("back"),
+            F.when(F.col("more"), ~F.col("odd")).otherwise(F.col("odd")).alias("odd"), F.col("further").isNotNull().alias("moved")).checkpoint()
+        way = longer.drop("moved")
+        if longer.filter("moved").isEmpty():
+            return way.filter("odd").select("first", "other")
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    edit_words: int = EDIT_WORDS) -> DataFrame:
-    """(id, line_no, first_id, first_line_no) for each line that repeats an earlier one.
+    """(id, row, line_no, first_id, first_line_no) for each line that repeats an earlier one.
 
     Lines are compared by their words, which stand between single spaces, and
     blanks around a line don't count; lines without words never repeat.  A
     line repeats an earlier one (by id, then line number, from 0) if it is
     equal or, where both have ``edit_words`` words or more, differs in one word
     that was changed, added or left out.  ``first_id`` and ``first_line_no``
-    say where the earliest such line stands.  Rows with a null id or text have
-    no lines here.
+    say where the earliest such line stands, which never repeats one itself: of
+    a chain of small changes every second line stays.  Rows with a null id or
+    text have no lines here.  ``row`` tells rows with equal ids and different
+    texts apart; rows that are equal in both are one.
     """
     shared_root(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).filter(
-        "id IS NOT NULL")
+        "id IS NOT NULL").withColumn("row", F.xxhash64("text"))
     words_of = lambda line: F.split(F.btrim(line, F.lit(" \t\r")), " ")
-    place = F.struct("id", "line_no")
+    at = ["id", "row", "line_no"]
+    place = F.struct(*at)
     n = F.size("words")
-    lines = (rows.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-             .select("id", "line_no", words_of(F.col("line")).alias("words")).filter("words[0] != ''")
-             .select("id", "line_no", F.xxhash64("words").alias("h"), F.xxhash64(F.lit(1), "words").alias("g"),
+    lines = (rows.select("id", "row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+             .select(*at, words_of(F.col("line")).alias("words")).filter("words[0] != ''")
+             .select(*at, F.xxhash64("words").alias("h"), F.xxhash64(F.lit(1), "words").alias("g"),
                      _halves(F.col("words"), n, edit_words).alias("halves")).checkpoint())
     texts = lines.groupBy("h", "g").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
 
     # Only lines that share a half with another text can be one word apart.
     halves = (lines.join(texts.select("h", "g", "first"), ["h", "g"]).filter(place == F.col("first"))
-              .select("id", "line_no", F.inline("halves")))
+              .select(*at, F.explode("halves").alias("half"))
+              .select(*at, F.col("half").bitwiseAND(F.lit(-4)).alias("part"), (F.col("half").bitwiseAND(F.lit(1)) > 0).alias("longer"),
+                      (F.col("half").bitwiseAND(F.lit(2)) > 0).alias("late")))
     shared = (halves.groupBy("part").agg(F.count(F.when(~F.col("longer"), 1)).alias("own"),
                                          F.count(F.when(F.col("longer"), 1)).alias("longer_ones"))
               .filter("own > 1 OR own = 1 AND longer_ones > 0"))
     look = (F.when(F.col("longer"), F.when(F.col("late"), MISSING_LATE).otherwise(MISSING_EARLY))
             .otherwise(F.when(F.col("own") > 1, F.when(F.col("late"), CHANGED_LATE).otherwise(CHANGED_EARLY)).otherwise(0)
                        .bitwiseOR(F.when(F.col("longer_ones") > 0, ITSELF).otherwise(0))))
-    maybe = (halves.join(shared, "part").withColumn("look", look).groupBy("id", "line_no")
+    maybe = (halves.join(shared, "part").withColumn("look", look).groupBy(*at)
              .agg(F.bit_or("look").alias("look")))
-    wanted = maybe.groupBy("id").agg(F.collect_list(F.struct("line_no", "look")).alias("wanted"))
+    wanted = maybe.groupBy("id", "row").agg(F.collect_list(F.struct("line_no", "look")).alias("wanted"))
     picked = F.transform(F.array(F.split("text", "\n")), lambda split: F.transform("wanted", lambda w: F.struct(
         w["line_no"].alias("line_no"), w["look"].alias("look"), words_of(F.get(split, w["line_no"])).alias("words"))))
-    near = (rows.join(wanted, "id").select("id", F.inline(picked[0])).dropDuplicates(["id", "line_no"])
+    near = (rows.join(wanted, ["id", "row"]).select("id", "row", F.inline(picked[0])).dropDuplicates(at)
             .withColumn("n", n).checkpoint())
 
     # Hash each word with its place, and with the place before it for what
     # follows a missing word: combining them by exclusive or gives the hash of
     # any variant from sums up to its word.
-    line = W.partitionBy("id", "line_no")
+    line = W.partitionBy(*at)
     upto = line.orderBy("pos").rowsBetween(W.unboundedPreceding, 0)
-    hashed = (near.select("id", "line_no", "n", "look", F.posexplode("words").alias("pos", "word"))
+    hashed = (near.select(*at, "n", "look", F.posexplode("words").alias("pos", "word"))
               .withColumn("here", F.xxhash64("word", "pos")).withColumn("moved", F.xxhash64("word", F.col("pos") - 1))
               .withColumn("whole", F.expr("bit_xor(here)").over(line))
               .withColumn("rest", F.expr("bit_xor(moved)").over(line).bitwiseXOR(F.expr("bit_xor(moved)").over(upto)))
@@ -110,7 +134,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.when(F.when(F.col("pos") >= middle, looks(CHANGED_LATE)).otherwise(looks(CHANGED_EARLY)), changed),
         F.when((F.col("pos") >= middle_less) & looks(MISSING_LATE) | (F.col("pos") <= middle_less) & looks(MISSING_EARLY), missing),
         F.when((F.col("pos") == 0) & looks(ITSELF), itself))
-    variants = hashed.select("id", "line_no", F.inline(F.array_compact(emitted)))
+    variants = hashed.select(*at, F.inline(F.array_compact(emitted)))
     # Lines that share a changed word's place are all one word apart, so the
     # earliest stands for them all; a line with a word missing meets the line
     # that lacks it.
@@ -120,15 +144,16 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .filter("n > 1"))
     other = F.when(F.col("side") == 0, F.col("e0")).when(F.col("side") == 1, F.col("e2")).otherwise(F.col("e1"))
     pairs = (variants.join(earliest, "variant").withColumn("other", other).filter(F.col("other") < place)
-             .groupBy("id", "line_no").agg(F.min("other").alias("other")))
-    checked = (pairs.join(near.select("id", "line_no", "words"), ["id", "line_no"])
+             .groupBy(*at).agg(F.min("other").alias("other")))
+    checked = (pairs.join(near.select(*at, "words"), at)
                .join(near.select(place.alias("other"), F.col("words").alias("other_words")), "other")
                .filter(_one_word_apart(F.col("words"), F.col("other_words")))
-               .select(F.struct("id", "line_no").alias("first"), "other"))
+               .select(place.alias("first"), "other"))
+    checked = _of_kept(checked)
     kept = (texts.join(checked, "first", "left").filter("copies > 1 OR other IS NOT NULL")
             .select("h", "g", F.coalesce("other", "first").alias("kept")))
-    return (lines.select("id", "line_no", "h", "g").join(kept, ["h", "g"]).filter(place != F.col("kept"))
-            .select("id", "line_no", F.col("kept.id").alias("first_id"), F.col("kept.line_no").alias("first_line_no")))
+    return (lines.select(*at, "h", "g").join(kept, ["h", "g"]).filter(place != F.col("kept"))
+            .select(*at, F.col("kept.id").alias("first_id"), F.col("kept.line_no").alias("first_line_no")))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -138,10 +163,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     A text that loses all its lines with words leaves no row: everything in it
     stands in earlier rows.  Rows whose text has no words stay as they are.
     """
-    gone = (repeated_lines(docs, id_col, text_col, edit_words).groupBy("id")
-            .agg(F.collect_set("line_no").alias("_gone")).withColumnRenamed("id", "_id"))
+    gone = (repeated_lines(docs, id_col, text_col, edit_words).groupBy(F.col("id").alias("_id"), F.col("row").alias("_row"))
+            .agg(F.collect_set("line_no").alias("_gone")))
     text = F.col(text_col)
     left = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(F.col("_gone"), i)), "\n")
-    cut = docs.join(gone, F.col(id_col) == F.col("_id"), "left").withColumn(
+    cut = docs.join(gone, (F.col(id_col) == F.col("_id")) & (F.xxhash64(text.cast("string")) == F.col("_row")), "left").withColumn(
         text_col, F.when(F.col("_gone").isNull(), text).otherwise(left))
     return cut.filter(F.col("_gone").isNull() | F.col(text_col).rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
