@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ DIMENSIONS = 1 << 14
 TRAINING_ROWS = 4000
 #: The name for texts in no language: null, or without a letter.
 UNDETERMINED = "und"
+#: A text is in none of the languages if it is so many times stranger than 99 of 100 held-back rows.
+STRANGER = 7.0
 
 
 @cache
@@ -67,6 +69,8 @@ class LanguageModel:
     idf: np.ndarray
     weights: np.ndarray  # a row for each n-gram and one for the bias
     temperature: float = 1.0
+    typical: np.ndarray | None = None  # logarithm of each n-gram's share of its language
+    strangest: float = 0.0
 
     def vector(self, seen: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         x = np.log1p(counts) * self.idf[seen]
@@ -76,6 +80,23 @@ class LanguageModel:
         at, x = self.vector(seen, counts)
         return x @ self.weights[at]
 
+    @cached_property
+    def spread(self) -> tuple[np.ndarray, np.ndarray]:
+        """Mean and variance of ``typical`` over each language's own n-grams."""
+        share = np.exp(self.typical)
+        mean = (share * self.typical).sum(axis=0)
+        return mean, (share * self.typical ** 2).sum(axis=0) - mean ** 2
+
+    def strangeness(self, seen: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How much rarer a text's n-grams are in each language than those of its own texts.
+
+        It is counted in what texts of the same length vary by; neighbouring
+        n-grams share letters, so a text tells as much as a ninth of them.
+        """
+        mean, variance = self.spread
+        n = counts.sum()
+        return (mean - counts @ self.typical[seen] / n) / np.sqrt(9 * variance / n + 0.01)
+
 
 def softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=-1, keepdims=True))
@@ -104,6 +125,12 @@ def train(rows: list[tuple[np.ndarray, np.ndarray, str]], idf: np.ndarray, epoch
     logits = np.array([model.logits(seen, counts) for seen, counts, _ in held])
     right = np.array([languages.index(label) for _, _, label in held])
     loss = lambda t: -np.log(softmax(logits / t)[np.arange(len(held)), right] + 1e-12).mean()
+    total = np.full((DIMENSIONS, len(languages)), 0.5)
+    for seen, counts, label in fitted:
+        total[seen, languages.index(label)] += counts
+    model.typical = np.log(total / total.sum(axis=0))
+    own = [model.strangeness(seen, counts)[languages.index(label)] for seen, counts, label in held if len(seen)]
+    model.strangest = STRANGER * max(float(np.quantile(own, 0.99)) if own else 0.0, 1.5)
     model.temperature = min(np.geomspace(0.05, 20, 121).tolist(), key=loss)
     return model
 
@@ -178,13 +205,24 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def in_a_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                  least_score: float = 0.3) -> DataFrame:
+def in_a_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The rows of ``docs`` whose text is in one of the languages that the labelled rows have.
 
-    Rows go if their text is null, has no letter, or fits no language with a
-    probability of ``least_score`` or more.
+    Rows go if their text is null, has no letter, or has n-grams that are far
+    rarer in every language than those of held-back rows are in their own.
+    Without labelled rows all go.
     """
     model = fit_language_model(docs, id_col, text_col, lang_col)
-    return (predicted(docs, model, text_col).filter((F.col("language.name") != UNDETERMINED)
-                                                     & (F.col("language.score") >= least_score)).select(*docs.columns))
+    if model is None:
+        return docs.filter(F.lit(False))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("boolean")
+    def fits(texts: pa.Array) -> pa.Array:
+        found = []
+        for piece in pieces(iter([pa.RecordBatch.from_arrays([texts], ["text"])])):
+            found += [bool(len(seen)) and bool(shared.value.strangeness(seen, counts).min() <= shared.value.strangest)
+                      for seen, counts in ngram_counts(piece.column("text"))]
+        return pa.array(found, pa.bool_())
+
+    return docs.filter(has_letter(F.col(text_col)) & fits(F.col(text_col).cast("string")))
