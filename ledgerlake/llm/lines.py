@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ledgerlake.session import shared_root
+from ledgerlake.session import new_workspace
 
 #: Shorter lines are compared for equality only.
 EDIT_WORDS = 5
@@ -49,6 +49,13 @@ def _one_word_apart(a: Column, b: Column) -> Column:
     return F.when(at == 0, True).otherwise((F.size(long_) - F.size(short) <= 1) & same_rest)
 
 
+def _written(frame: DataFrame) -> DataFrame:
+    """``frame``, written to the shared folder in columns, which take half the room of a checkpoint's rows."""
+    folder = new_workspace(frame.sparkSession, "lines")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.parquet(folder)
+
+
 def _of_kept(pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (first, other) whose other line stays.
 
@@ -81,17 +88,16 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text have no lines here.  ``row`` tells rows with equal ids and different
     texts apart; rows that are equal in both are one.
     """
-    shared_root(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).filter(
         "id IS NOT NULL").withColumn("row", F.xxhash64("text"))
     words_of = lambda line: F.split(F.btrim(line, F.lit(" \t\r")), " ")
     at = ["id", "row", "line_no"]
     place = F.struct(*at)
     n = F.size("words")
-    lines = (rows.select("id", "row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = _written(rows.select("id", "row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
              .select(*at, words_of(F.col("line")).alias("words")).filter("words[0] != ''")
              .select(*at, F.xxhash64("words").alias("h"), F.xxhash64(F.lit(1), "words").alias("g"),
-                     _halves(F.col("words"), n, edit_words).alias("halves")).checkpoint())
+                     _halves(F.col("words"), n, edit_words).alias("halves")))
     texts = lines.groupBy("h", "g").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
 
     # Only lines that share a half with another text can be one word apart.
@@ -110,8 +116,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     wanted = maybe.groupBy("id", "row").agg(F.collect_list(F.struct("line_no", "look")).alias("wanted"))
     picked = F.transform(F.array(F.split("text", "\n")), lambda split: F.transform("wanted", lambda w: F.struct(
         w["line_no"].alias("line_no"), w["look"].alias("look"), words_of(F.get(split, w["line_no"])).alias("words"))))
-    near = (rows.join(wanted, ["id", "row"]).select("id", "row", F.inline(picked[0])).dropDuplicates(at)
-            .withColumn("n", n).checkpoint())
+    near = _written(rows.join(wanted, ["id", "row"]).select("id", "row", F.inline(picked[0])).dropDuplicates(at)
+            .withColumn("n", n))
 
     # Hash each word with its place, and with the place before it for what
     # follows a missing word: combining them by exclusive or gives the hash of
