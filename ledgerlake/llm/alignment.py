@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -300,6 +301,13 @@ def link_scores(aligned: DataFrame, table_pairs: int = TABLE_PAIRS) -> DataFrame
     return every.groupBy("key").agg(*[F.sum(name).alias(name) for name in ("n_links", "n_best", "count_sum")])
 
 
+@cache
+def _numbers(size: int, last: str) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers below ``size`` as text, with a comma and with ``last`` behind."""
+    number = [str(i) for i in range(size)]
+    return np.array([x + "," for x in number], object), np.array([x + last for x in number], object)
+
+
 @F.arrow_udf(StringType())
 def groups_text(a: pa.Array, b: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
     """Each row's groups as text: ``a1,a2|b1;a3|b2,b3``."""
@@ -311,8 +319,7 @@ def groups_text(a: pa.Array, b: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array)
     place_b = ranges(ends - nb, nb)
     written = np.empty(len(place_a) + len(place_b), object)
     for ids, place, size, last in ((flat(a), place_a, na, "|"), (flat(b), place_b, nb, ";")):
-        number = [str(i) for i in range(int(ids.max()) + 1 if len(ids) else 0)]
-        inner, outer = np.array([x + "," for x in number], object), np.array([x + last for x in number], object)
+        inner, outer = _numbers(1 << int(ids.max() if len(ids) else 0).bit_length(), last)
         written[place] = inner[ids]
         written[place[np.cumsum(size) - 1]] = outer[ids[np.cumsum(size) - 1]]
     at = np.append(0, ends)[np.append(0, np.cumsum(groups))]
