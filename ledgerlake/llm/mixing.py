@@ -18,6 +18,8 @@ from ledgerlake.session import shared_root
 BLOCK_WORDS = 8
 #: A source has a shard for about so many of its words.
 SHARD_WORDS = 10_000
+#: The sources and their targets are sent to every task up to this size.
+BROADCAST_BYTES = 64 << 20
 
 
 def word_count(text: Column) -> Column:
@@ -77,26 +79,29 @@ def source_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
             .select(*targets.columns, "blocks"))
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most_repeats: float = 2.0,
-                block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = 17) -> DataFrame:
-    """(id, source, size, source_size, target, taken) for every row.
+def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str, *more: Column) -> DataFrame:
+    return docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
+                       word_count(F.col(text_col)).alias("size"), *more)
 
-    ``taken`` is how many of the row's words the mix takes, repeats counted,
-    never more than ``most_repeats`` times its size.  The same rows and seed
-    give the same mix.  A null text has no words; an empty table gives none.
+
+def _shares(sizes: DataFrame, weights: tuple[float, ...], share: float, most_repeats: float, block_words: int) -> DataFrame:
+    """(source, source_size, target, blocks) of the sources in (source, size)."""
+    return source_blocks(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share,
+                                        most_repeats), block_words)
+
+
+def _dealt(sizes: DataFrame, sources: DataFrame, most_repeats: float, block_words: int, shard_words: int, seed: int,
+           *ties: str) -> DataFrame:
+    """Add each row's ``taken`` words and where they lie: ``uses``, an array of (first, words).
+
+    ``sizes`` has id, source and size; ``ties`` are columns that order rows with equal ids.
     """
-    shared_root(docs.sparkSession)
-    sizes = docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-                        word_count(F.col(text_col)).alias("size")).checkpoint()
-    sources = source_blocks(source_targets(
-        sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_repeats), block_words)
     dealt = (sizes.join(sources.withColumnRenamed("source", "_source"),
                         F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
              .withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), "id"),
                                           F.ceil(F.col("source_size") / shard_words).cast("long") + 1)))
     shard = W.partitionBy("source", "_shard")
-    before = shard.orderBy(F.xxhash64(F.lit(seed + 1), "id"), "id", "size").rowsBetween(W.unboundedPreceding, -1)
+    before = shard.orderBy(F.xxhash64(F.lit(seed + 1), "id"), "id", "size", *ties).rowsBetween(W.unboundedPreceding, -1)
     length, at, size = F.col("_length"), F.col("_at"), F.col("size")
     # A shard's documents stand in a ring; its words are taken from a seeded
     # place on, once around or more if it has to give more than it has.
@@ -110,6 +115,55 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .withColumn("_rounds", F.coalesce(F.floor(F.try_divide(F.col("_quota"), length)), F.lit(0)).cast("long"))
             .withColumn("_end", F.col("_begin") + F.coalesce(F.try_mod("_quota", length), F.lit(0))))
     overlap = lambda a, z: F.greatest(F.lit(0).cast("long"), F.least(at + size, z) - F.greatest(at, a))
-    taken = (F.col("_rounds") * size + overlap(F.col("_begin"), F.least(F.col("_end"), length))
-             + overlap(F.lit(0).cast("long"), F.col("_end") - length))
-    return laid.select("id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    ranges = [(F.col("_begin"), F.least(F.col("_end"), length)), (F.lit(0).cast("long"), F.col("_end") - length)]
+    use = lambda first, words: F.struct(first.cast("long").alias("first"), words.cast("long").alias("words"))
+    uses = F.concat(F.array_repeat(use(F.lit(0), size), F.col("_rounds").cast("int")),
+                    F.array(*[use(F.greatest(F.lit(0), a - at), overlap(a, z)) for a, z in ranges]))
+    taken = F.col("_rounds") * size + overlap(*ranges[0]) + overlap(*ranges[1])
+    return laid.withColumn("taken", taken.cast("long")).withColumn("uses", F.filter(uses, lambda u: u["words"] > 0))
+
+
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most_repeats: float = 2.0,
+                block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = 17) -> DataFrame:
+    """(id, source, size, source_size, target, taken) for every row.
+
+    ``taken`` is how many of the row's words the mix takes, repeats counted,
+    never more than ``most_repeats`` times its size.  The same rows and seed
+    give the same mix.  A null text has no words; an empty table gives none.
+    """
+    shared_root(docs.sparkSession)
+    sizes = _sized(docs, id_col, text_col, source_col).checkpoint()
+    sources = _shares(sizes, weights, share, most_repeats, block_words)
+    return _dealt(sizes, sources, most_repeats, block_words, shard_words, seed).select(
+        "id", "source", "size", "source_size", "target", "taken")
+
+
+def words_from(text: Column, first: Column, words: Column) -> Column:
+    """``words`` words of a text from the one numbered ``first`` (from 0) on, with what stands between them."""
+    spaces = F.lit(" \t\n\x0b\f\r")
+    split = F.split(F.btrim(text, spaces), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    return F.btrim(F.array_join(F.slice(split, first.cast("int") + 1, words.cast("int")), ""), spaces)
+
+
+def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most_repeats: float = 2.0,
+                block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = 17) -> DataFrame:
+    """The mix itself: a row of ``docs`` for each time the mix uses it, with the words that it uses as text.
+
+    The words are those that ``mix_sources`` counts.  A row used whole keeps its
+    text as it is, one used in part keeps the words of that part, and one that
+    the mix doesn't use, such as one without words, leaves no row.  All other
+    columns stay as they are, whatever their names.
+    """
+    shared_root(docs.sparkSession)
+    sizes = _sized(docs, id_col, text_col, source_col, F.xxhash64(text_col).alias("tie"), F.struct("*").alias("row"))
+    sources = _shares(sizes, weights, share, most_repeats, block_words).checkpoint()
+    # A join by source would put all texts of a large one into one place.
+    held = sources.agg(F.sum(F.coalesce(F.octet_length("source"), F.lit(0)) + 64)).first()[0] or 0
+    dealt = _dealt(sizes, F.broadcast(sources) if held <= BROADCAST_BYTES else sources, most_repeats, block_words,
+                   shard_words, seed, "tie")
+    used = dealt.select("row", "size", F.explode("uses").alias("use"))
+    text, use = F.col("row")[text_col], F.col("use")
+    part = F.when(use["words"] == F.col("size"), text).otherwise(words_from(text, use["first"], use["words"]))
+    return used.select(*[(part if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])

@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 #: A payload of fewer bytes is never replaced by a reference to an equal one.
 REVISIT_BYTES = 100
+#: The date of records whose page was fetched nobody knows when.
+UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 
-def _header(kind: Column, id_: Column, first: Column, url: Column, digest: Column, size: Column) -> Column:
+def _header(kind: Column, id_: Column, first: Column, url: Column, digest: Column, size: Column, date: Column) -> Column:
     record = lambda i: F.concat(F.lit("<urn:page:"), F.coalesce(i.cast("string"), F.lit("")), F.lit(">"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     one_line = F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     revisit = kind == "revisit"
     return F.concat(
         F.lit("WARC/1.1\r\n"), line("WARC-Type", kind), line("WARC-Record-ID", record(id_)),
+        line("WARC-Date", F.coalesce(date, F.lit(UNKNOWN_DATE))),
         F.when(revisit, F.concat(
             line("WARC-Refers-To", record(first)),
             line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")))).otherwise(""),
@@ -30,22 +33,25 @@ def _header(kind: Column, id_: Column, first: Column, url: Column, digest: Colum
 
 
 def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
-                  payload_col: str = "html") -> None:
+                  payload_col: str = "html", date: Column | str = UNKNOWN_DATE) -> None:
     """Write ``folder/payloads`` (digest, payload) and ``folder/records`` (digest, header).
 
     Of the rows with equal payloads of REVISIT_BYTES or more, the one with the
     smallest id becomes a response and the others revisits that refer to it.
-    A null payload counts as an empty one.
+    Rows that share both id and payload are all responses.  A null payload
+    counts as an empty one.  ``date`` says when each page was fetched, as text
+    such as ``2024-05-31T12:00:00Z``.
     """
     payload = F.encode(F.coalesce(F.col(payload_col).cast("string"), F.lit("")), "UTF-8")
     # Rows without an id come last among equals.
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("key"),
-                        F.col(url_col).cast("string").alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
-    digests = rows.select("id", "key", "url", "digest", F.octet_length("payload").alias("size"))
+                        F.col(url_col).cast("string").alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("digest"),
+                        F.lit(date).alias("date"))
+    digests = rows.select("id", "key", "url", "digest", "date", F.octet_length("payload").alias("size"))
     first = digests.groupBy("digest").agg(F.min("key").alias("first"))
     kind = F.when((F.col("size") < REVISIT_BYTES) | (F.col("key") == F.col("first")), "response").otherwise("revisit")
     (digests.join(first, "digest")
-     .select("digest", _header(kind, F.col("id"), F.col("first"), F.col("url"), F.col("digest"), F.col("size")).alias("header"))
+     .select("digest", _header(kind, F.col("id"), F.col("first"), F.col("url"), F.col("digest"), F.col("size"), F.col("date")).alias("header"))
      .write.parquet(f"{folder}/records"))
     # Payloads meet the rows that stand for them by key, not each other, so one
     # that many pages share is no more work than others, and each moves once.

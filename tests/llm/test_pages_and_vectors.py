@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ledgerlake.llm import url_rules, vectors, warc
 from ledgerlake.llm.fm_index import FMIndex
@@ -27,6 +28,30 @@ def test_archive_round_trip(spark):
     assert spark.read.parquet(f"{folder}/payloads").count() == 3
 
 
+def test_records_read_like_a_warc_file(spark):
+    page = "<p>é</p>" * 30
+    pages = spark.createDataFrame([(1, "http://a/", page, "2024-05-31T12:00:00Z"), (2, "http://b/", page, None), (3, None, None, None)],
+                                  "page_id long, url string, html string, fetched string")
+    folder = new_workspace(spark, "warc-test")
+    warc.write_archive(pages, folder, date=F.col("fetched"))
+    records = warc.read_archive(spark, folder).orderBy("id").select(
+        warc.warc_record(F.col("header"), F.col("record_type"), F.col("payload")).alias("record"))
+    file, found = b"".join(bytes(r.record) for r in records.collect()), []
+    while file:
+        head, _, file = file.partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        size = int(fields["Content-Length"])
+        assert version == "WARC/1.1" and {"WARC-Record-ID", "WARC-Date", "WARC-Type"} <= set(fields)
+        assert file[size:size + 4] == b"\r\n\r\n"
+        found.append((fields["WARC-Type"], fields["WARC-Date"], file[:size].decode()))
+        file = file[size + 4:]
+    assert found == [("response", "2024-05-31T12:00:00Z", page), ("revisit", warc.UNKNOWN_DATE, ""),
+                     ("response", warc.UNKNOWN_DATE, "")]
+    warc.write_archive(pages.limit(0), new := new_workspace(spark, "warc-test"))
+    assert warc.read_archive(spark, new).count() == 0
+
+
 def test_longest_rule_decides(spark):
     rules = [("org", "/", True), ("x.org", "/a", False), ("x.org", "/ab/", True)]
     urls = ["http://WWW.x.org/ab/c?d", "http://x.org/abc", "x.org/a", None, "http://yx.org/a#b", "http://x.org", "a://b://x.org/a", ""]
