@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.jobs.common import landing, last_month
 from ledgerlake.plans import ledger as ledger_plan
-from ledgerlake.plans import ledger_rules
+from ledgerlake.plans import ledger_rules, system
 from ledgerlake.plans.close import monthly_close as close_month
 from ledgerlake.plans.contracts import LEDGER_MONTH
 from ledgerlake.session import new_workspace
@@ -102,3 +102,13 @@ def load_with_rules(spark: SparkSession, folder: str, row_rules=ledger_rules.ROW
 def ledger_balance_check(spark: SparkSession, folder: str, has_totals: bool = False) -> DataFrame:
     """Whether total assets equal liabilities plus equity, per institution and month."""
     return ledger_rules.balance_check(union_statements(landing(spark, folder)), has_totals)
+
+
+def system_statement(spark: SparkSession, folder: str, months_back: int = 3) -> DataFrame:
+    """Each month's statement of the whole banking system, earlier files standing in for missing ones."""
+    return system.system_statement(landing(spark, folder), months_back)
+
+
+def ledger_anomalies(spark: SparkSession, folder: str, distance: float = 10.0) -> DataFrame:
+    """Ledger values that break with their account's last twelve months, and the likely cause."""
+    return system.ledger_anomalies(union_statements(landing(spark, folder)), distance)

@@ -17,6 +17,7 @@ from ledgerlake.functions.periods import run_stamp
 from ledgerlake.jobs.common import landing, last_month
 from ledgerlake.plans import refresh
 from ledgerlake.plans.measures import account_master
+from ledgerlake.plans.register import DeliveryRegister
 from ledgerlake.session import new_workspace
 from ledgerlake.sources.statements import statement_files
 
@@ -57,3 +58,13 @@ def refresh_measures(spark: SparkSession, folder: str, location: str | None = No
 def restated_measures(spark: SparkSession, folder: str, days: int = 20) -> DataFrame:
     """Published measures that changed because files arrived or were corrected after their month was closed."""
     return refresh.restated_measures(landing(spark, folder), days)
+
+
+def delivery_register(spark: SparkSession, folder: str, location: str | None = None, cutoff: dt.datetime | None = None) -> DataFrame:
+    """Every delivery of a statement file with its header, its numbers of lines and the earlier delivery it copies."""
+    land = landing(spark, folder)
+    location = location or f"{new_workspace(spark, 'delivery_register')}/register"
+    DeliveryRegister(spark, location).extend(_before(land, cutoff))
+    register = DeliveryRegister(spark, location)
+    register.extend(land)
+    return register.read().drop("content")

@@ -21,6 +21,16 @@ from ledgerlake.sinks.parquet import _path_exists, read_table
 RECORD = "file_path string, delivery_id bigint, period string, loaded_by int"
 
 
+def numbered_parts(spark: SparkSession, folder: str) -> dict[int, bool]:
+    """The numbers of a folder's parts (named such as ``load=3``) and whether each was written to its end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return {}
+    parts = [entry.getPath() for entry in files.listStatus(path)]
+    return {int(p.getName().split("=")[1]): _path_exists(spark, f"{p}/_SUCCESS") for p in parts if "=" in p.getName()}
+
+
 class LastingTable:
     """A table with a string column ``period``; ``columns`` is its schema as DDL.  One writer at a time."""
 
@@ -29,12 +39,7 @@ class LastingTable:
 
     def last_load(self) -> int:
         """Number of the newest complete load; 0 before the first."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.location}/record")
-        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not files.exists(path):
-            return 0
-        names = [entry.getPath() for entry in files.listStatus(path)]
-        return max([int(p.getName().split("=")[1]) for p in names if _path_exists(self.spark, f"{p}/_SUCCESS")], default=0)
+        return max((n for n, done in numbered_parts(self.spark, f"{self.location}/record").items() if done), default=0)
 
     def record(self, load: int | None = None) -> DataFrame:
         """The source files that the table holds (RECORD), as of its newest load or an earlier one."""
