@@ -100,11 +100,13 @@ def dq_header_row_count(landing: Landing, count_field: int = 2) -> DataFrame:
     the file's data lines; ``matches`` is null when the header states none."""
     h = control_headers(landing)
     parts = F.split(F.col("first_line"), "\t", -1)
-    stated = F.trim(F.get(parts, count_field)).try_cast("bigint")
+    text = F.trim(F.get(parts, count_field))
+    stated = F.when(text.rlike("^[0-9]{1,18}$"), text.try_cast("bigint"))
     counts = file_row_counts(landing).select("delivery_id", "rows")
+    rows = F.coalesce("rows", F.lit(0).cast("bigint"))
     return (h.join(counts, "delivery_id", "left")
-            .select("file_path", "period", stated.alias("stated_rows"), F.col("rows").alias("data_rows"),
-                    (stated == F.col("rows")).alias("matches")))
+            .select("file_path", "period", stated.alias("stated_rows"), rows.alias("data_rows"),
+                    (stated == rows).alias("matches")))
 
 
 def dq_period_matches(landing: Landing) -> DataFrame:
