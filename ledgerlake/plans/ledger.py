@@ -18,6 +18,7 @@ from ledgerlake.functions.periods import add_months
 from ledgerlake.operators.quality import collect_period_stats
 from ledgerlake.plans.contracts import LEDGER_MONTH
 from ledgerlake.plans.snapshots import SnapshotLoad
+from ledgerlake.session import small_shuffle_tasks
 from ledgerlake.sinks.parquet import read_table, replace_partitions
 from ledgerlake.sources.landing import STATEMENT_FAMILIES, Landing
 from ledgerlake.sources.statements import control_headers, statement_files, union_statements
@@ -186,11 +187,12 @@ def backfill(landing: Landing, first: str | None = None, count: int | None = Non
     if first is None and count is not None:
         months = months[:count]
     job = LedgerLoad(landing, months, **kw)
-    good = job.months_before_failure()
-    if stop_after is not None:
-        good = [m for m in good if m <= stop_after]
-    if table_path is not None and good:
-        replace_partitions(job.ledger(good), table_path, LEDGER_MONTH.partition_by)
+    with small_shuffle_tasks(landing.spark, landing.line_bytes):
+        good = job.months_before_failure()
+        if stop_after is not None:
+            good = [m for m in good if m <= stop_after]
+        if table_path is not None and good:
+            replace_partitions(job.ledger(good), table_path, LEDGER_MONTH.partition_by)
     return job, good
 
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from ledgerlake.functions.amounts import parse_amount
 from ledgerlake.jobs import landing_jobs, measure_jobs
 from ledgerlake.plans.contracts import LEDGER_MONTH
-from ledgerlake.session import new_workspace
+from ledgerlake.session import new_workspace, small_shuffle_tasks
 from ledgerlake.sinks.parquet import read_table, replace_partitions
 from ledgerlake.sources import statements
 from ledgerlake.sources.landing import Landing
@@ -47,3 +50,18 @@ def test_sql_stage_chain_is_one_plan(spark, data_dir):
     df = landing_jobs.ledger_totals_sql(spark, f"{data_dir}/sf0.001")
     assert not any(node in plan_of(df) for node in PYTHON_NODES)
     assert df.columns == ["period", "institution_id", "origin", "rows", "null_amounts", "amount", "amount_millions"]
+
+
+def test_shuffle_tasks_stay_small_as_the_input_grows(spark):
+    keys = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    settings = lambda: [spark.conf.get(k, None) for k in keys]
+    before = settings()
+    with small_shuffle_tasks(spark, 4_000_000_000, task_bytes=4_000_000):
+        assert settings() == ["4000000", "1001"]
+    assert settings() == before
+
+
+def test_amounts_are_parsed_without_a_character_table(spark):
+    frame = spark.createDataFrame([("-0000000000012,50",), ("1,2,3",)], "t string").select(parse_amount(F.col("t")).alias("a"))
+    assert [None if r.a is None else int(r.a) for r in frame.collect()] == [-12_500_000, None]
+    assert "translate(" not in frame._jdf.queryExecution().optimizedPlan().toString()
