@@ -51,10 +51,10 @@ def system_statement(landing: Landing, months_back: int = 3) -> DataFrame:
         .filter("institutions > 0"))
 
 
-def _median(values: Column) -> Column:
-    ordered = F.array_sort(values)
+def _median(ordered: Column) -> Column:
+    """The median of an array in order."""
     at = lambda i: F.get(ordered, F.floor(i).cast("int"))
-    return (at((F.size(values) - 1) / 2) + at(F.size(values) / 2)) / 2
+    return (at((F.size(ordered) - 1) / 2) + at(F.size(ordered) / 2)) / 2
 
 
 def ledger_anomalies(rows: DataFrame, distance: float = 10.0, months: int = 12, least_months: int = 6) -> DataFrame:
@@ -72,10 +72,15 @@ def ledger_anomalies(rows: DataFrame, distance: float = 10.0, months: int = 12,
     before = F.max("total").over(month.rangeBetween(-1, -1))
     moved = F.when(F.col("origin").isin(*YEAR_TO_DATE) & ~is_january(F.col("period")), F.col("total") - before).otherwise(F.col("total"))
     values = sums.withColumn("value", moved.try_cast(AMOUNT_TYPE)).filter("value IS NOT NULL").withColumn("v", F.col("value").cast("double"))
-    history = values.withColumn("history", F.collect_list("v").over(month.rangeBetween(-months, -1)))
-    judged = (history.filter(F.size("history") >= least_months).withColumn("expected", _median(F.col("history")))
-              .withColumn("distances", F.transform("history", lambda x: F.abs(x - F.col("expected"))))
-              .withColumn("spread", F.greatest(_median(F.col("distances")), F.abs("expected") * 0.01, F.lit(float(UNIT)))))
+    history = values.withColumn("history", F.collect_list("v").over(month.rangeBetween(-months, -1))).filter(
+        F.size("history") >= least_months)
+    # Each step works on an array of one element, so that its result is computed once however often the next ones use it.
+    ordered = F.transform(F.array(F.sort_array("history")), lambda h: F.struct(h.alias("h"), _median(h).alias("expected")))
+    distances = F.transform(ordered, lambda s: F.struct(s.expected.alias("expected"), F.sort_array(
+        F.transform(s.h, lambda x: F.abs(x - s.expected))).alias("distances")))
+    judged = history.select("period", *keys, "value", "v", F.inline(F.transform(distances, lambda s: F.struct(
+        s.expected.alias("expected"),
+        F.greatest(_median(s.distances), F.abs(s.expected) * 0.01, F.lit(float(UNIT))).alias("spread")))))
     fits = lambda v: F.abs(v - F.col("expected")) <= F.col("spread") * distance
     v = F.col("v")
     other_unit = fits(v * 1e3) | fits(v * 1e6) | fits(v / 1e3) | fits(v / 1e6)

@@ -114,3 +114,10 @@ def test_register_of_copies_and_empty_files(spark):
     got = {r.delivery_id: (r.header_code, r.lines, r.data_lines, r.copy_of) for r in register.read().collect()}
     assert got == {1: ("001", 3, 2, None), 2: ("002", 3, 2, None), 3: ("001", 3, 2, 1), 4: ("002", 1, 0, None), 5: ("002", 1, 0, None),
                    6: (None, 0, 0, None)}
+
+
+def test_each_history_is_put_in_order_once(spark):
+    found = ledger_anomalies(spark.range(9).selectExpr(
+        "'2021-01-01' period", "string(id) institution_id", "'1' account_id", "'B1' origin", "cast(id as decimal(26,2)) amount"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array(") + plan.count("array_sort(") <= 4
