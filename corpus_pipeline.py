@@ -12,9 +12,13 @@ from ledgerlake.llm import decontamination, language_id, lines, mixing, simhash
 from ledgerlake.session import new_workspace
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the labelled documents have; others go."""
-    return language_id.in_a_language(docs)
+#: The languages of the corpus, named as in the labels of the documents.
+LANGUAGES = ("en",)
+
+
+def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents whose text is in one of the corpus' languages, whatever their label says."""
+    return language_id.in_a_language(docs, languages=LANGUAGES)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
-    ("language ID", keep_known_languages),
+    ("language ID", keep_languages),
     ("line dedup", drop_repeated_lines),
     ("SimHash near-dedup", keep_one_of_near_duplicates),
     ("benchmark decontamination", remove_benchmark_passages),
