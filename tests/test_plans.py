@@ -65,3 +65,10 @@ def test_amounts_are_parsed_without_a_character_table(spark):
     frame = spark.createDataFrame([("-0000000000012,50",), ("1,2,3",)], "t string").select(parse_amount(F.col("t")).alias("a"))
     assert [None if r.a is None else int(r.a) for r in frame.collect()] == [-12_500_000, None]
     assert "translate(" not in frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_scan_tasks_stay_small_however_large_a_file_is(spark):
+    path = f"{new_workspace(spark, 'plans')}/lines"
+    spark.range(300_000).selectExpr("id", "uuid() AS line").coalesce(1).write.parquet(path)
+    with small_shuffle_tasks(spark, 10_000_000, task_bytes=1_000_000):
+        assert spark.read.parquet(path).rdd.getNumPartitions() >= 10
