@@ -10,7 +10,7 @@ from ledgerlake.plans import ledger as ledger_plan
 from ledgerlake.plans import ledger_rules, system
 from ledgerlake.plans.close import monthly_close as close_month
 from ledgerlake.plans.contracts import LEDGER_MONTH
-from ledgerlake.session import new_workspace
+from ledgerlake.session import new_workspace, small_shuffle_tasks
 from ledgerlake.sinks.parquet import read_table, replace_partitions
 from ledgerlake.sources.statements import union_statements
 
@@ -69,9 +69,10 @@ def sink_replace_subpartition(spark: SparkSession, folder: str, period: str | No
         row = (land.current_of(["b1", "r1", "c1", "c2"]).where(F.col("period") == period)
                .agg(F.min("institution_id").alias("i")).first())
         institution = row["i"] if row else None
-    rows = union_statements(land, periods=[period], institutions=[institution]).select(*LEDGER_MONTH.names)
-    if rows.limit(1).count():
-        replace_partitions(rows, path, list(LEDGER_MONTH.partition_by))
+    with small_shuffle_tasks(spark, land.line_bytes):
+        rows = union_statements(land, periods=[period], institutions=[institution]).select(*LEDGER_MONTH.names)
+        if rows.limit(1).count():
+            replace_partitions(rows, path, list(LEDGER_MONTH.partition_by))
     return read_table(spark, path, LEDGER_MONTH.schema).select("period", "institution_id", "account_id", "amount")
 
 

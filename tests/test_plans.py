@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import parse_amount
-from ledgerlake.jobs import landing_jobs, measure_jobs
+from ledgerlake.jobs import landing_jobs, ledger_jobs, measure_jobs
 from ledgerlake.plans.contracts import LEDGER_MONTH
 from ledgerlake.session import new_workspace, small_shuffle_tasks
 from ledgerlake.sinks.parquet import read_table, replace_partitions
@@ -72,3 +72,11 @@ def test_scan_tasks_stay_small_however_large_a_file_is(spark):
     spark.range(300_000).selectExpr("id", "uuid() AS line").coalesce(1).write.parquet(path)
     with small_shuffle_tasks(spark, 10_000_000, task_bytes=1_000_000):
         assert spark.read.parquet(path).rdd.getNumPartitions() >= 10
+
+
+def test_replaced_institution_is_written_in_small_tasks(spark, data_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(ledger_jobs, "replace_partitions",
+                        lambda *args: seen.append(spark.conf.get("spark.sql.files.maxPartitionBytes")))
+    ledger_jobs.sink_replace_subpartition(spark, f"{data_dir}/sf0.001")
+    assert seen == [str(4 * 1024 * 1024)]
