@@ -133,3 +133,11 @@ def test_credit_risk_looks_back_by_calendar_months(spark):
     assert got[months[12], "003"] == (0.0, None, None, None, None)
     assert got[months[12], "999"][0] == approx(5000 / 300)
     assert got[months[0], "001"][1] is None and got[months[10], "001"][4] is None
+
+
+def test_only_rows_of_classified_accounts_are_paired(spark):
+    accounts = spark.createDataFrame([("A", "P", "B", "CASTIGO"), ("N", "P", "B", None)],
+                                     "account_id string, product_id string, business_line_id string, concept string")
+    led = ledger(spark, [("2023-01-01", "001", a, D("1")) for a in ("A", "N", "X", None)] + [("2023-01-01", "002", "A", None)])
+    got = measures.of_classified(led, accounts).collect()
+    assert sorted((r["institution_id"], r["account_id"]) for r in got) == [("001", "A"), ("002", "A")]

@@ -13,6 +13,7 @@ from ledgerlake.session import new_workspace, small_shuffle_tasks
 from ledgerlake.sinks.parquet import read_table, replace_partitions
 from ledgerlake.sources import statements
 from ledgerlake.sources.landing import Landing
+from tests.builders import make_landing
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -74,6 +75,13 @@ def test_scan_tasks_stay_small_however_large_a_file_is(spark):
         assert spark.read.parquet(path).rdd.getNumPartitions() >= 10
 
 
+def test_conditions_on_parsed_fields_do_not_split_lines_again(spark):
+    land = make_landing(spark, [(1, "statements/202301/c1202301001.txt", 1, ["001\tBANK", "1000001\t 5,00\t", "22\t 1,00\t"])])
+    rows = statements.union_statements(land).where(F.length("account_id") == 7)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert [(r.account_id, int(r.amount)) for r in rows.collect()] == [("1000001", 5_000_000)]
+
+
 def test_replaced_institution_is_written_in_small_tasks(spark, data_dir, monkeypatch):
     seen = []
     monkeypatch.setattr(ledger_jobs, "replace_partitions",
