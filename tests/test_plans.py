@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.amounts import parse_amount
 from ledgerlake.jobs import landing_jobs, ledger_jobs, measure_jobs
+from ledgerlake.plans import measures
 from ledgerlake.plans.contracts import LEDGER_MONTH
 from ledgerlake.session import new_workspace, small_shuffle_tasks
 from ledgerlake.sinks.parquet import read_table, replace_partitions
@@ -82,6 +83,13 @@ def test_conditions_on_parsed_fields_do_not_split_lines_again(spark):
     assert [(r.account_id, int(r.amount)) for r in rows.collect()] == [("1000001", 5_000_000)]
 
 
+def test_credit_risk_computes_the_measures_once(spark):
+    path = f"{new_workspace(spark, 'plans')}/measures"
+    names = ("loans", "loans_overdue90", "provision_stock", "risk_expense_month")
+    spark.range(1).selectExpr("'2023-01-01' AS period", "'001' AS institution_id", *[f"1 AS {n}" for n in names]).write.parquet(path)
+    assert plan_of(measures.credit_risk(spark.read.parquet(path))).count("FileScan") == 1
+
+
 def test_replaced_institution_is_written_in_small_tasks(spark, data_dir, monkeypatch):
     seen = []
     monkeypatch.setattr(ledger_jobs, "replace_partitions",
