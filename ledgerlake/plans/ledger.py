@@ -77,7 +77,7 @@ class LedgerLoad:
         Foreign keys are looked up afterwards, the institution once per file and
         the account once per key.  The aggregation combines map-side, so a key
         repeated on a large share of the rows never lands whole in one task; the
-        per-key and per-file roll-ups both read this one aggregated frame.
+        per-key roll-up reads this aggregated frame.
         """
         rows = self.rows()
         any_null = F.lit(False)
@@ -113,7 +113,8 @@ class LedgerLoad:
             F.sum("nulls").alias("null_rows"), F.sum("bad_accounts").alias("bad_accounts"),
             F.sum("institution_orphans").alias("institution_orphans"),
             F.sum("account_orphans").alias("account_orphans"))
-        counts = kf.groupBy("delivery_id").agg(F.sum("n").alias("rows"))
+        # Counted from the rows, not from the keys: a task then holds one count for each file.
+        counts = self.rows().groupBy("delivery_id").agg(F.count(F.lit(1)).alias("rows"))
         per_file = (files.join(counts, "delivery_id", "left")
                     .join(F.broadcast(bounds_frame(spark, self.file_bounds)), F.col("kind") == F.col("family"), "left")
                     .select("period", F.coalesce("rows", F.lit(0)).alias("rows"), "min_rows", "max_rows"))

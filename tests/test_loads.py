@@ -164,3 +164,11 @@ def test_backfill_stops_at_first_failure_and_restart_equals_one_run(spark):
     assert a == b and len(a) == 16
     assert len({(r[0], r[1], r[2]) for r in b}) == len(b)   # no key written twice
     assert read_table(spark, whole, LEDGER_MONTH.schema).columns == LEDGER_MONTH.names
+
+
+def test_lines_of_a_file_are_counted_without_its_keys(spark, monkeypatch):
+    land = make_landing(spark, month_files("202301", ["001"], 100, ["1000001", "4000001", "8000001", "9000001"]))
+    by_key = LedgerLoad.key_file_counts
+    monkeypatch.setattr(LedgerLoad, "key_file_counts", lambda self: by_key(self).where(F.lit(False)))
+    (month,) = LedgerLoad(land, ["2023-01-01"]).status_rows
+    assert "row_count" not in month["failed_checks"]
