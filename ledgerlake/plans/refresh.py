@@ -84,7 +84,7 @@ class MeasuresTable:
         before = set(periods_of(self.measures.record())[1:])
         affected = sorted((set(outdated) | {add_months(p, 1) for p in outdated} | (measured - before)) & measured)
         needed = sorted({*affected, *(add_months(p, -1) for p in affected)})
-        rows = m.measures(m.two_periods(self.sums.read(needed), affected), accounts)
+        rows = m.measures(m.two_periods(m.of_classified(self.sums.read(needed), accounts), affected), accounts)
         self.measures.publish(rows.select(*MEASURES_MONTH.names), sorted({*affected, with_files[0]}), files)
         return affected
 

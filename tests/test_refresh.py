@@ -13,6 +13,7 @@ from ledgerlake.plans import measures as m
 from ledgerlake.plans import refresh
 from ledgerlake.session import new_workspace
 from ledgerlake.sources.statements import statement_files, union_statements
+from tests.builders import make_landing
 
 UTC = dt.timezone.utc
 
@@ -86,3 +87,14 @@ def test_restated_measures_equal_two_separate_computations(spark, land):
                 want[key] = (a, b, b - a)
     got = {tuple(r)[:5]: tuple(r)[5:] for r in refresh.restated_measures(land).collect()}
     assert {k: v for k, v in got.items() if k[0] in land.months[-4:]} == want and want
+
+
+def test_refresh_pairs_only_classified_accounts(spark, monkeypatch):
+    lines = ["001\tBANK", "1000001\t 5,00\t", "1000002\t 1,00\t"]
+    land = make_landing(spark, [(k, f"statements/20230{k}/c120230{k}001.txt", k, lines) for k in (1, 2)])
+    accounts = spark.createDataFrame([("1000001", "P", "B", "CASTIGO"), ("1000002", "P", "B", None)],
+                                     "account_id string, product_id string, business_line_id string, concept string")
+    pair, seen = m.two_periods, []
+    monkeypatch.setattr(m, "two_periods", lambda rows, *args: seen.append(rows) or pair(rows, *args))
+    refresh.MeasuresTable(spark, f"{new_workspace(spark, 'test')}/measures").refresh(land, accounts)
+    assert [{r.account_id for r in rows.select("account_id").collect()} for rows in seen] == [{"1000001"}]
