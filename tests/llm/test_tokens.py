@@ -6,6 +6,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,19 @@ def test_ids_are_those_of_the_library(docs, files, libraries, texts):
     assert table.count() == len(texts) and tokens.encoded(docs.limit(0), files[1]).count() == 0
 
 
+def test_words_of_earlier_texts_are_not_segmented_again(files, monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_WORDS", 3)
+    for kind, file in zip((tokens.BytePairTokenizer, tokens.PieceTokenizer), files):
+        tokenizer, segmented = kind(open(file, "rb").read()), []
+        texts = [pa.array([text]) for text in (" one two one", " two three two", " four", " four one")]
+        alone = [[x.tolist() for x in tokenizer.encode_exactly(text)] for text in texts]
+        own = tokenizer.segment
+        tokenizer.segment = lambda words: segmented.append(words) or own(words)
+        with tokenizer.remembering():
+            assert [[x.tolist() for x in tokenizer.encode_exactly(text)] for text in texts] == alone
+        assert segmented == [[" one", " two"], [" three"], [" four"], [" one"]], "after four words only the last text's are known"
+
+
 def brute_groups(text, libraries, names):
     """Groups of ids between the bytes at which tokens of both end."""
     if not text or "▁" in text:
