@@ -67,6 +67,18 @@ def test_words_of_earlier_texts_are_not_segmented_again(files, monkeypatch):
         assert segmented == [[" one", " two"], [" three"], [" four"], [" one"]], "after four words only the last text's are known"
 
 
+def test_a_word_is_aligned_once_for_both_tokenizers(files):
+    a, b = (kind(open(file, "rb").read()) for kind, file in zip((tokens.BytePairTokenizer, tokens.PieceTokenizer), files))
+    aligned = []
+    known = tokens.Remembered(lambda words: aligned.append(words.to_pylist()) or alignment.aligned_words(words, a, b))
+    for texts in (["one two one", None], ["two, three", "two"], ["one ▁", "three"]):
+        found = [column.to_pylist() for column in alignment.aligned_batch(pa.array(texts), known, True)]
+        for text, *ids in zip(texts, *found[:2]):
+            spelt = text is not None and "▁" not in text
+            assert ids == ([t.encode(pa.array([text]))[0].tolist() for t in (a, b)] if spelt else [[], []])
+    assert aligned == [[" one", " two", " "], [" two,", " three"], [" ▁"]]
+
+
 def brute_groups(text, libraries, names):
     """Groups of ids between the bytes at which tokens of both end."""
     if not text or "▁" in text:
